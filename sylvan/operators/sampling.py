@@ -91,6 +91,20 @@ def grow(df: DataFrame, k_from: int, k_to: int, replica_col: str = "replica") ->
     return df.withColumn(replica_col, F.explode(F.sequence(F.lit(int(k_from)), F.lit(int(k_to) - 1))))
 
 
-def rebalance_after_replication(df: DataFrame, k: int, base_partitions: int) -> DataFrame:
-    """Spread replicated rows over more partitions, as the row count grew ``k`` times."""
-    return df.repartition(max(1, base_partitions * int(k)))
+# Rows per partition for model inputs: a few hundred MB of encoded rows.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(rows: int, parallelism: int) -> int:
+    """Partition count for ``rows`` rows: one per million rows, never fewer than the cores."""
+    return max(int(parallelism), -(-int(rows) // ROWS_PER_PARTITION))
+
+
+def rebalance(df: DataFrame, rows: int, parallelism: int) -> DataFrame:
+    """Spread rows evenly over ``partitions_for(rows, parallelism)`` partitions.
+
+    Replication grows the rows but not the partitions, and a small table read
+    from one file sits in one partition; both would leave cores idle during the
+    many passes of tree fitting.
+    """
+    return df.repartition(partitions_for(rows, parallelism))
