@@ -22,6 +22,9 @@ GRID_MIN_INSTANCES = (100, 250, 500)
 MAX_BINS = 70
 SEED = 42
 FOLD = "fold"
+# Memory for split statistics per pass: more nodes are split per pass over the
+# data, so deep trees need fewer passes.
+MAX_MEMORY_MB = 512
 
 
 def entropy_tree(
@@ -41,13 +44,15 @@ def entropy_tree(
         maxDepth=max_depth,
         minInstancesPerNode=min_instances,
         seed=seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
     )
 
 
 def gini_tree(features: str = FEATURES, label: str = LABEL_INDEX, seed: int = SEED) -> DecisionTreeClassifier:
     """Untuned baseline: Gini impurity, depth up to 30 (Spark's limit), one row per node."""
     return DecisionTreeClassifier(
-        featuresCol=features, labelCol=label, impurity="gini", maxDepth=30, minInstancesPerNode=1, seed=seed
+        featuresCol=features, labelCol=label, impurity="gini", maxDepth=30, minInstancesPerNode=1, seed=seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
     )
 
 
