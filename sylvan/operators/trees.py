@@ -232,3 +232,95 @@ def root_split_gains(df: DataFrame, features: Sequence[str], label: str, positiv
         F.lit(0).cast("bigint").alias("right_rows"),
     )
     return best.unionByName(single)
+
+
+def saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel, model_path: str) -> list:
+    """The fitted tree's nodes, read from the model's saved node table (one row per node)."""
+    model.write().overwrite().save(model_path)
+    return spark.read.parquet(f"{model_path}/data").collect()
+
+
+def leaf_predictions_by_depth(nodes: list, depths: Sequence[int]) -> list[tuple[int, int, float]]:
+    """(leaf_index, depth limit, prediction) for every leaf of a tree and every depth limit.
+
+    A tree grown with ``maxDepth = d`` is the deepest tree cut at depth d: a
+    node's split depends only on the rows reaching it, so cutting the deep tree
+    turns each depth-d node into a leaf predicting its own majority class.
+    Leaves are numbered left to right, as Spark's ``leafCol`` numbers them.
+    """
+    by_id = {int(r["id"]): r for r in nodes}
+    out: list[tuple[int, int, float]] = []
+    leaf_no = 0
+    stack = [(0, 0, [])]
+    while stack:
+        node_id, depth, path = stack.pop()
+        r = by_id[node_id]
+        chain = path + [(depth, float(r["prediction"]))]
+        if r["leftChild"] is None or r["leftChild"] < 0:
+            for d in depths:
+                pred = next(p for (dep, p) in chain if dep == min(d, depth))
+                out.append((leaf_no, int(d), pred))
+            leaf_no += 1
+        else:
+            stack.append((int(r["rightChild"]), depth + 1, chain))
+            stack.append((int(r["leftChild"]), depth + 1, chain))
+    return out
+
+
+def tune_tree_by_depth_cuts(
+    train: DataFrame,
+    work_dir: str,
+    depths: Sequence[int] = GRID_DEPTHS,
+    min_instances: Sequence[int] = GRID_MIN_INSTANCES,
+    fold_col: str = FOLD,
+    num_folds: int = 5,
+    parallelism: int = 4,
+    max_bins: int = MAX_BINS,
+    seed: int = SEED,
+    label: str = LABEL_INDEX,
+) -> TuneResult:
+    """The same grid search as ``tune_tree`` with one fit per (fold, node size) instead of one per setting.
+
+    For each fold and node size only the deepest tree is fitted; every row of
+    the held-out fold gets its leaf from Spark ML's ``leafCol``, and a small
+    (leaf, depth) -> prediction table, bounded by the tree's size, yields the
+    predictions of every shallower setting in one aggregation. Mean fold
+    accuracies, the tie rule and the refit are those of ``tune_tree``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = train.sparkSession
+    deepest = max(depths)
+    start = time.perf_counter()
+    correct: dict[tuple[int, int], list[float]] = {(d, m): [] for d in depths for m in min_instances}
+
+    def one(fold: int, m: int, fit_part: DataFrame, held: DataFrame) -> dict[int, float]:
+        model = entropy_tree(deepest, m, max_bins, seed, label=label).fit(fit_part)
+        nodes = saved_nodes(spark, model, f"{work_dir}/fold{fold}-min{m}")
+        table = spark.createDataFrame(leaf_predictions_by_depth(nodes, depths), "_leaf int, _depth int, _pred double")
+        leaves = model.setLeafCol("_leaf_d").setPredictionCol("_unused").transform(held).select(
+            F.col("_leaf_d").cast("int").alias("_leaf"), F.col(label).alias("_label")
+        )
+        # The lookup table has one row per (leaf, depth limit): bounded by the model, not the data.
+        joined = leaves.join(F.broadcast(table), "_leaf")
+        rows = joined.groupBy("_depth").agg(F.avg((F.col("_pred") == F.col("_label")).cast("double")).alias("acc")).collect()
+        return {int(r["_depth"]): float(r["acc"]) for r in rows}
+
+    # Fits read ``train`` through a filter; each fit persists its own binned copy
+    # of its rows, so the folds need no cache of their own.
+    pairs = [(fold, m) for fold in range(num_folds) for m in min_instances]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pairs)))) as pool:
+        results = list(
+            pool.map(
+                lambda p: (p[1], one(p[0], p[1], train.where(F.col(fold_col) != p[0]), train.where(F.col(fold_col) == p[0]))),
+                pairs,
+            )
+        )
+    for m, accs in results:
+        for d in depths:
+            correct[(d, m)].append(accs.get(d, 0.0))
+    scores = [(int(d), int(m), sum(correct[(d, m)]) / num_folds) for d in depths for m in min_instances]
+    best = max(range(len(scores)), key=lambda i: (scores[i][2], -i))
+    d, m, s = scores[best]
+    model = entropy_tree(d, m, max_bins, seed, label=label).fit(train)
+    return TuneResult(scores, d, m, s, model, time.perf_counter() - start)

@@ -23,7 +23,7 @@ from sylvan.operators.cleaning import collect_medians
 from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_NUMERIC, flow_feature_columns
 from sylvan.operators.sampling import fold_of, is_train, rebalance
 from sylvan.plans.encoding import INCOME_LABEL_SQL
-from sylvan.session import default_parallelism
+from sylvan.session import default_parallelism, work_path
 from sylvan.sources.traces import TRACE_SCHEMA, TraceStore
 
 FLOW_LABEL_SQL = "`Attack`"
@@ -93,8 +93,11 @@ def cv_parallelism(spark: SparkSession, settings: int) -> int:
 
 
 def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None) -> trees.TuneResult:
-    settings = len(trees.GRID_DEPTHS) * len(trees.GRID_MIN_INSTANCES)
-    return trees.tune_tree(prepared.train, parallelism=parallelism or cv_parallelism(spark, settings))
+    """Grid search on the training rows: one deep fit per (fold, node size), depths by cutting it."""
+    fits = 5 * len(trees.GRID_MIN_INSTANCES)
+    return trees.tune_tree_by_depth_cuts(
+        prepared.train, work_path(spark, "tuning"), parallelism=parallelism or cv_parallelism(spark, fits)
+    )
 
 
 @dataclass

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sylvan.operators import encoding, trees
 from sylvan.plans import census, modeling
 from sylvan.session import work_path
+from sylvan.sources.tables import read_table
 
 
 def _entropy(p):
@@ -79,6 +80,20 @@ def test_planted_rule_is_learned_on_held_out_rows(spark):
         prepared.release()
 
 
+def test_depth_cut_search_equals_cross_validator(spark, small_dir):
+    prepared = modeling.prepare_census(read_table(spark, small_dir, "census_people"))
+    try:
+        grid = dict(depths=(2, 4, 6), min_instances=(5, 20))
+        a = trees.tune_tree(prepared.train, parallelism=4, **grid)
+        b = trees.tune_tree_by_depth_cuts(prepared.train, work_path(spark, "cuts"), parallelism=4, **grid)
+        assert [x[:2] for x in a.scores] == [x[:2] for x in b.scores]
+        assert all(math.isclose(x[2], y[2], abs_tol=1e-12) for x, y in zip(a.scores, b.scores))
+        assert (a.best_max_depth, a.best_min_instances) == (b.best_max_depth, b.best_min_instances)
+        assert trees.count_correct(a.model.transform(prepared.test)) == trees.count_correct(b.model.transform(prepared.test))
+    finally:
+        prepared.release()
+
+
 def test_tree_nodes_laws(spark, small_dir):
     nodes = census.entropy_tree(spark, small_dir).collect()
     by_id = {n["node_id"]: n for n in nodes}
