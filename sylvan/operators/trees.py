@@ -301,8 +301,9 @@ def tune_tree_by_depth_cuts(
         leaves = model.setLeafCol("_leaf_d").setPredictionCol("_unused").transform(held).select(
             F.col("_leaf_d").cast("int").alias("_leaf"), F.col(label).alias("_label")
         )
-        # The lookup table has one row per (leaf, depth limit): bounded by the model, not the data.
-        joined = leaves.join(F.broadcast(table), "_leaf")
+        # One row per (leaf, depth limit): its size is known when the job is
+        # planned, so Spark broadcasts it only while under the broadcast limit.
+        joined = leaves.join(table, "_leaf")
         rows = joined.groupBy("_depth").agg(F.avg((F.col("_pred") == F.col("_label")).cast("double")).alias("acc")).collect()
         return {int(r["_depth"]): float(r["acc"]) for r in rows}
 
