@@ -147,8 +147,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     ``n``), so only ``n`` rows per task are sorted on the way to the result.
     """
     flows = read_table(spark, data_dir, FLOW_RECORDS)
-    for field in flows.schema.fields:
-        log.info("%s: %s", field.name, field.dataType.simpleString())
+    print("\n".join(f"{f.name}: {f.dataType.simpleString()}" for f in flows.schema.fields))
     top = flows.orderBy("flow_id").limit(n)
     # The window sees only the n rows kept by the top-k.
     number = F.row_number().over(Window.orderBy("flow_id")).cast("int")

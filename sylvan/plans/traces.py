@@ -47,13 +47,19 @@ def trace_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACE_LATEST_SQL = f"WITH {_LATEST_SQL} SELECT * FROM latest"
 
 
-def trace_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Older step-keyed trace files as one metrics row per (run_id, step); cut-off files skipped."""
+def trace_file_scan(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Older step-keyed trace files as one metrics row per (run_id, step); cut-off files skipped.
+
+    The paths of files whose body is not valid JSON are written as a report
+    table (``report_path``, by default a fresh folder under the shared folder).
+    """
     files = read_table(spark, data_dir, TRACE_FILES)
     records, invalid = traces.parse_trace_files(files)
-    bad = [r["path"] for r in invalid.select("path").collect()]
-    if bad:
-        log.warning("trace_file_scan: %d files are not valid JSON: %s", len(bad), bad)
+    report = report_path or work_path(spark, "invalid_trace_files")
+    invalid.write.mode("errorifexists").parquet(report)
+    bad = spark.read.parquet(report)
+    log.warning("trace_file_scan: %d files are not valid JSON, listed in %s: %s", bad.count(), report,
+                [r["path"] for r in bad.limit(20).collect()])
     best = traces.latest_file_record(records)
     return best.select(
         "run_id", "step", "scale_factor", "number_of_nodes", "dataset_size_bytes", "accuracy",
