@@ -263,3 +263,28 @@ WITH v AS (SELECT * FROM run_configs
 p AS (SELECT run_id, CAST(i - 1 AS INTEGER) AS step, CAST(k_values[i] AS INTEGER) AS scale_factor FROM v, range(1, len(k_values) + 1) t(i))
 SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM run_traces r WHERE r.run_id = p.run_id AND r.step = p.step)
 """
+
+
+def sweep_accuracy_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Per run and step, the change in held-out accuracy from the run's previous step.
+
+    Uses the latest record of every step. Replication adds copies, not new
+    information, so accuracy should stay level across a sweep; steps whose
+    change exceeds ``tolerance`` are flagged.
+    """
+    latest = traces.latest_per_step(read_table(spark, data_dir, RUN_TRACES))
+    # A run's steps form a small group (one per scale factor).
+    prev = F.lag("accuracy").over(Window.partitionBy("run_id").orderBy("step"))
+    change = F.col("accuracy") - prev
+    return latest.select(
+        "run_id", "step", "scale_factor", "accuracy",
+        change.alias("accuracy_change"),
+        F.coalesce(F.abs(change) > F.lit(tolerance), F.lit(False)).alias("drifted"),
+    )
+
+
+SWEEP_ACCURACY_DRIFT_SQL = f"""WITH {_LATEST_SQL}
+SELECT run_id, step, scale_factor, accuracy,
+       accuracy - lag(accuracy) OVER (PARTITION BY run_id ORDER BY step) AS accuracy_change,
+       coalesce(abs(accuracy - lag(accuracy) OVER (PARTITION BY run_id ORDER BY step)) > 0.01, false) AS drifted
+FROM latest"""

@@ -125,3 +125,14 @@ def test_encoder_applies_to_other_tables(spark, small_dir):
     encoded, encoder = encode_census(table)
     again = encoder.transform(table.limit(20)).select(F.col(encoding.LABEL_INDEX)).collect()
     assert len(again) == 20 and encoded.count() == table.count()
+
+
+def test_flow_feature_importance_is_a_ranking_of_all_features(spark, small_dir):
+    from sylvan.plans import flows
+
+    rows = flows.flow_feature_importance(spark, small_dir).collect()
+    assert len(rows) == 39
+    assert [r["rank"] for r in rows] == list(range(1, 40))
+    weights = [r["importance"] for r in rows]
+    assert weights == sorted(weights, reverse=True)
+    assert math.isclose(sum(weights), 1.0, abs_tol=1e-9) or sum(weights) == 0.0
