@@ -138,4 +138,4 @@ def label_names(encoder: PipelineModel) -> list[str]:
 
 def index_to_label(index_col: str, labels: Sequence[str]) -> F.Column:
     """Map a label index back to its text with a literal array of the (few) class names."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), F.col(index_col).cast("int") + 1)
+    return F.try_element_at(F.array(*[F.lit(x) for x in labels]), F.col(index_col).cast("int") + 1)

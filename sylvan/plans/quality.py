@@ -7,20 +7,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sylvan.operators import quality
+from sylvan.session import work_path
 from sylvan.sources.tables import ATTACK_CATALOG, CENSUS_PEOPLE, FLOW_RECORDS, read_table
 
 log = logging.getLogger("sylvan")
 
 
-def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_consistency(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Flows whose attack class is unknown or whose Label disagrees with the catalog.
 
-    The result is the quarantine list: callers write it beside the table and
-    exclude those flow_ids from training.
+    The listed flows are written as a quarantine table (``quarantine_path``, by
+    default a fresh folder under the shared folder), which training jobs can
+    anti-join; the table is returned.
     """
     flows = read_table(spark, data_dir, FLOW_RECORDS)
     catalog = read_table(spark, data_dir, ATTACK_CATALOG)
-    return quality.label_consistency(flows, catalog)
+    target = quarantine_path or work_path(spark, "flow_label_quarantine")
+    quality.label_consistency(flows, catalog).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 LABEL_CONSISTENCY_SQL = """

@@ -184,6 +184,8 @@ REPLICATE_SQL = "SELECT record_id, CAST(r.replica AS INTEGER) AS replica FROM ce
 
 def grow(spark: SparkSession, data_dir: str, k_from: int = 8, k_to: int = 16) -> DataFrame:
     """The copies ``k_from`` .. ``k_to``-1 that grow replicate(k_from) into replicate(k_to)."""
+    if not (1 <= k_from < k_to):
+        raise ValueError(f"scale factors must satisfy 1 <= from < to: {k_from} -> {k_to}")
     census = read_table(spark, data_dir, CENSUS_PEOPLE)
     return sampling.grow(census.select("record_id"), k_from, k_to).select("record_id", F.col("replica").cast("int"))
 

@@ -215,3 +215,27 @@ def test_unknown_counts_and_share(spark):
     df = spark.createDataFrame([(" ? ",), ("?",), ("x",), ("??",)], "c string")
     row = profile.unknown_value_counts(df, ["c"]).collect()[0]
     assert row["unknown"] == 2 and math.isclose(row["share"], 0.5)
+
+
+def test_trace_file_bodies(spark):
+    import datetime as dt
+
+    from sylvan.sources import traces
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up trace files: a full body, a later rewrite, a NaN accuracy, a cut-off body.
+    rec = '"{k}": {{"dataset_size_bytes": 10, "accuracy": {a}, "scale_factor": 1, "training_time_seconds": 2.0, "evaluation_time_seconds": 1.0{extra}}}'
+    files = [
+        ("traces/r1/a_scale_1.json", t, "{" + rec.format(k=0, a=0.5, extra="") + "}"),
+        ("traces/r1/a_scale_2.json", t + dt.timedelta(minutes=1),
+         "{" + rec.format(k=0, a=0.6, extra="") + ", " + rec.format(k=1, a="NaN", extra=', "number_of_nodes": 4') + "}"),
+        ("traces/r1/a_scale_3.json", t + dt.timedelta(minutes=2), "{" + rec.format(k=0, a=0.7, extra="")[:40]),
+    ]
+    df = spark.createDataFrame(files, "path string, modified_at timestamp_ntz, body string")
+    records, invalid = traces.parse_trace_files(df)
+    assert [r["path"] for r in invalid.collect()] == ["traces/r1/a_scale_3.json"]
+    best = {(r["run_id"], r["step"]): r for r in traces.latest_file_record(records).collect()}
+    assert set(best) == {("r1", 0), ("r1", 1)}
+    assert best[("r1", 0)]["accuracy"] == 0.6 and best[("r1", 0)]["source_path"] == "traces/r1/a_scale_2.json"
+    assert math.isnan(best[("r1", 1)]["accuracy"]) and best[("r1", 1)]["number_of_nodes"] == 4
+    assert best[("r1", 0)]["number_of_nodes"] is None
