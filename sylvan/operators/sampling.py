@@ -105,6 +105,10 @@ def rebalance(df: DataFrame, rows: int, parallelism: int) -> DataFrame:
 
     Replication grows the rows but not the partitions, and a small table read
     from one file sits in one partition; both would leave cores idle during the
-    many passes of tree fitting.
+    many passes of tree fitting. A table that already has enough partitions is
+    left as it is, so large inputs are not shuffled for nothing.
     """
-    return df.repartition(partitions_for(rows, parallelism))
+    target = partitions_for(rows, parallelism)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
