@@ -102,3 +102,29 @@ def csv_sink(spark: SparkSession, data_dir: str, output_path: str | None = None)
 
 
 CSV_SINK_SQL = "SELECT * FROM census_people"
+
+
+# Numeric columns of the landed flow extracts, in header order.
+_FLOW_NUMERIC = (
+    "L4_SRC_PORT", "L4_DST_PORT", "PROTOCOL", "IN_BYTES", "IN_PKTS", "OUT_BYTES", "OUT_PKTS",
+    "FLOW_DURATION_MILLISECONDS", "TCP_WIN_MAX_IN",
+)
+
+
+def _flow_cell(name: str) -> str:
+    return f"trim(f[list_position(names, '{name}')])"
+
+
+FLOWS_CSV_LOAD_SQL = f"""
+WITH l AS (SELECT * FROM landed_lines WHERE starts_with(file_name, 'landing/flows/') AND line <> ''),
+h AS (SELECT file_name, arg_min(line, line_no) AS header, min(line_no) AS header_no FROM l GROUP BY file_name),
+x AS (SELECT l.file_name, l.line_no, string_split(h.header, ',') AS names, string_split(l.line, ',') AS f
+      FROM l JOIN h USING (file_name) WHERE l.line_no <> h.header_no),
+y AS (SELECT file_name, line_no, len(f) = len(names) AS count_ok,
+             {", ".join(f"{_flow_cell(c)} AS {c}" for c in _FLOW_NUMERIC)},
+             f[list_position(names, 'Attack')] AS Attack FROM x)
+SELECT file_name, line_no,
+       {", ".join(f"CASE WHEN {c} = '' THEN NULL ELSE CAST({c} AS BIGINT) END AS {c}" for c in _FLOW_NUMERIC)}, Attack
+FROM y
+WHERE count_ok AND {" AND ".join(f"({c} = '' OR (regexp_matches({c}, '^[+-]?[0-9]+$') AND TRY_CAST({c} AS BIGINT) IS NOT NULL))" for c in _FLOW_NUMERIC)}
+"""
