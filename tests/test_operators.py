@@ -239,3 +239,20 @@ def test_trace_file_bodies(spark):
     assert best[("r1", 0)]["accuracy"] == 0.6 and best[("r1", 0)]["source_path"] == "traces/r1/a_scale_2.json"
     assert math.isnan(best[("r1", 1)]["accuracy"]) and best[("r1", 1)]["number_of_nodes"] == 4
     assert best[("r1", 0)]["number_of_nodes"] is None
+
+
+def test_scan_csv_multi_character_delimiter(spark):
+    import os
+
+    from sylvan.session import local_path
+
+    folder = work_path(spark, "census_csv_scan")
+    os.makedirs(local_path(folder))
+    # A made-up census file: comma-plus-space delimiter, unknown marker, trailing blank line.
+    with open(os.path.join(local_path(folder), "part.csv"), "w", encoding="utf-8") as out:
+        out.write("age, work-class, y\n39, ?, <=50K\n50, Private, >50K\n\n")
+    df = files.scan_csv(spark, folder, sep=", ")
+    assert dict(df.dtypes)["age"] == "int"
+    assert sorted(map(tuple, df.collect())) == [(39, "?", "<=50K"), (50, "Private", ">50K")]
+    with pytest.raises(FileNotFoundError):
+        files.scan_csv(spark, folder + "-missing")
