@@ -93,22 +93,24 @@ def grow(df: DataFrame, k_from: int, k_to: int, replica_col: str = "replica") ->
 
 # Rows per partition for model inputs: a few hundred MB of encoded rows.
 ROWS_PER_PARTITION = 1_000_000
+# Fewest partitions of a model input. Each partition ships one statistics
+# array per tree node per level, so small tables train faster in few
+# partitions; large tables get one partition per ROWS_PER_PARTITION rows.
+MIN_MODEL_PARTITIONS = 4
 
 
-def partitions_for(rows: int, parallelism: int) -> int:
-    """Partition count for ``rows`` rows: one per million rows, never fewer than the cores."""
-    return max(int(parallelism), -(-int(rows) // ROWS_PER_PARTITION))
+def model_partitions(rows: int) -> int:
+    """Partition count of a model input, a function of its row count alone."""
+    return max(MIN_MODEL_PARTITIONS, -(-int(rows) // ROWS_PER_PARTITION))
 
 
-def rebalance(df: DataFrame, rows: int, parallelism: int) -> DataFrame:
-    """Spread rows evenly over ``partitions_for(rows, parallelism)`` partitions.
+def model_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Lay out a model input identically on any cluster: hashed on the key into
+    ``model_partitions(rows)`` partitions, sorted by the key within each.
 
-    Replication grows the rows but not the partitions, and a small table read
-    from one file sits in one partition; both would leave cores idle during the
-    many passes of tree fitting. A table that already has enough partitions is
-    left as it is, so large inputs are not shuffled for nothing.
+    Spark's trees draw a per-partition sample to place split thresholds, so
+    the thresholds, and with them the fitted trees, depend on which rows share
+    a partition and in what order. A layout fixed by the key and the row count
+    makes every fit repeatable regardless of cluster size or input files.
     """
-    target = partitions_for(rows, parallelism)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(model_partitions(rows), key).sortWithinPartitions(key)

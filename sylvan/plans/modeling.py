@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sylvan.operators import encoding, trees
 from sylvan.operators.cleaning import collect_medians
 from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_NUMERIC, flow_feature_columns
-from sylvan.operators.sampling import fold_of, is_train, rebalance
+from sylvan.operators.sampling import fold_of, is_train, model_layout
 from sylvan.plans.encoding import INCOME_LABEL_SQL
 from sylvan.session import default_parallelism, work_path
 from sylvan.sources.traces import TRACE_SCHEMA, TraceStore
@@ -66,7 +66,7 @@ def _finish(key: str, encoder: PipelineModel, table: DataFrame, feature_names: l
     )
     spark = table.sparkSession
     rows = table.count()
-    encoded = rebalance(encoded, rows, default_parallelism(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = model_layout(encoded, key, rows).persist(StorageLevel.MEMORY_AND_DISK)
     encoded.count()
     return Prepared(key, encoder, encoded, feature_names, encoding.label_names(encoder), [encoded])
 
