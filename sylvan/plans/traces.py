@@ -118,6 +118,18 @@ def time_by_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_by_nodes_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training time per data size with one column per node count (``nodes_<n>``).
+
+    The node counts present become the columns: they are collected first (a
+    handful of cluster sizes), so the pivot needs no extra pass to find them.
+    """
+    groups = _cluster_groups(spark, data_dir)
+    counts = sorted(int(r[0]) for r in groups.select("number_of_nodes").distinct().collect())
+    wide = groups.groupBy("dataset_size_bytes").pivot("number_of_nodes", counts).agg(F.first("t"))
+    return wide.select("dataset_size_bytes", *[F.col(str(n)).alias(f"nodes_{n}") for n in counts])
+
+
 TIME_BY_NODES_SQL = f"""WITH {_LATEST_SQL}
 SELECT dataset_size_bytes, number_of_nodes, CAST(count(*) AS BIGINT) AS records, avg(training_time_seconds) AS mean_training_time_seconds
 FROM latest WHERE number_of_nodes IS NOT NULL GROUP BY 1, 2"""

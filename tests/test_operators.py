@@ -256,3 +256,16 @@ def test_scan_csv_multi_character_delimiter(spark):
     assert sorted(map(tuple, df.collect())) == [(39, "?", "<=50K"), (50, "Private", ">50K")]
     with pytest.raises(FileNotFoundError):
         files.scan_csv(spark, folder + "-missing")
+
+
+def test_time_by_nodes_wide_matches_long_form(spark, small_dir):
+    from sylvan.plans import traces
+
+    long = {(r["dataset_size_bytes"], r["number_of_nodes"]): r["mean_training_time_seconds"] for r in traces.time_by_nodes(spark, small_dir).collect()}
+    wide = traces.time_by_nodes_wide(spark, small_dir)
+    seen = {}
+    for r in wide.collect():
+        for c in wide.columns[1:]:
+            if r[c] is not None:
+                seen[(r["dataset_size_bytes"], int(c.split("_")[1]))] = r[c]
+    assert seen == long
