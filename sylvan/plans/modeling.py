@@ -23,7 +23,7 @@ from sylvan.operators.cleaning import collect_medians
 from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_NUMERIC, flow_feature_columns
 from sylvan.operators.sampling import fold_of, is_train, model_layout
 from sylvan.plans.encoding import INCOME_LABEL_SQL
-from sylvan.session import default_parallelism, work_path
+from sylvan.session import default_parallelism, remove_own_folder, work_path
 from sylvan.sources.traces import TRACE_SCHEMA, TraceStore
 
 FLOW_LABEL_SQL = "`Attack`"
@@ -95,9 +95,12 @@ def cv_parallelism(spark: SparkSession, settings: int) -> int:
 def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None) -> trees.TuneResult:
     """Grid search on the training rows: one deep fit per (fold, node size), depths by cutting it."""
     fits = 5 * len(trees.GRID_MIN_INSTANCES)
-    return trees.tune_tree_by_depth_cuts(
-        prepared.train, work_path(spark, "tuning"), parallelism=parallelism or cv_parallelism(spark, fits)
-    )
+    scratch = work_path(spark, "tuning")
+    try:
+        return trees.tune_tree_by_depth_cuts(prepared.train, scratch, parallelism=parallelism or cv_parallelism(spark, fits))
+    finally:
+        # The fold models were saved there only to read their node tables.
+        remove_own_folder(spark, scratch)
 
 
 @dataclass

@@ -64,6 +64,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created with ``work_path`` in the same run.
+
+    Only for such folders: never call it on a path from an argument, a setting
+    or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)
+
+
 def ensure_exists(spark: SparkSession, path: str) -> None:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input path does not exist: {path}")
@@ -76,5 +89,6 @@ __all__ = [
     "shuffle_partitions",
     "local_path",
     "path_exists",
+    "remove_own_folder",
     "ensure_exists",
 ]
