@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from sylvan.operators import cleaning, encoding, ordering, profile, quality, sampling
 from sylvan.plans.sampling import class_block_folds
