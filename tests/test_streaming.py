@@ -63,3 +63,37 @@ def test_trace_upsert_keeps_latest_per_step(spark):
     trace_stream.start_upsert(stream, table, ckpt).awaitTermination()
     got = {(x["run_id"], x["step"]): x["accuracy"] for x in trace_stream.read_table(spark, table).collect()}
     assert got == {("a", 0): 0.7, ("a", 1): 0.6, ("b", 0): 0.1}
+
+
+def test_hourly_counts_survive_a_restart(spark):
+    landing, table, ckpt = (work_path(spark, n) for n in ("landing", "counts", "ckpt"))
+    batches = _batches()
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def run():
+        result = flow_stream.hourly_class_counts(flow_stream.flow_stream(spark, f"{landing}/chunk-*", schema))
+        flow_stream.start_overwrite_table(result, table, ckpt).awaitTermination()
+
+    _land(spark, landing, batches[:1])
+    run()
+    for i, rows in list(enumerate(batches))[1:]:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk-{i:04d}")
+    run()
+    run()
+    got = {(r["window_start"], r["attack"]): (r["flows"], r["attack_flows"]) for r in spark.read.parquet(table).collect()}
+    assert got == {(T0, "Benign"): (2, 0), (T0, "ddos"): (1, 1), (T0 + dt.timedelta(hours=3), "xss"): (1, 1)}
+
+
+def test_trace_upsert_survives_a_restart(spark):
+    landing, table, ckpt = (work_path(spark, n) for n in ("trace_landing", "trace_table", "ckpt"))
+
+    def r(run, step, acc, h):
+        return (run, step, 1, None, 10, None, acc, 1.0, 1.0, T0 + dt.timedelta(hours=h))
+
+    batches = [[r("a", 0, 0.5, 1)], [r("a", 0, 0.9, 2), r("a", 1, 0.4, 2)]]
+    spark.createDataFrame(batches[0], TRACE_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk-0000")
+    trace_stream.start_upsert(trace_stream.trace_stream(spark, f"{landing}/chunk-*"), table, ckpt).awaitTermination()
+    spark.createDataFrame(batches[1], TRACE_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk-0001")
+    trace_stream.start_upsert(trace_stream.trace_stream(spark, f"{landing}/chunk-*"), table, ckpt).awaitTermination()
+    got = {(x["run_id"], x["step"]): x["accuracy"] for x in trace_stream.read_table(spark, table).collect()}
+    assert got == {("a", 0): 0.9, ("a", 1): 0.4}
