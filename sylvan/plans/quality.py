@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sylvan.operators import quality
+from sylvan.operators.sampling import is_train
 from sylvan.session import work_path
 from sylvan.sources.tables import ATTACK_CATALOG, CENSUS_PEOPLE, FLOW_RECORDS, read_table
 
@@ -96,3 +98,42 @@ SELECT d.flow_id, d.first_seen, d.exported_at, epoch_us(r.before - d.first_seen)
 FROM d JOIN r USING (exported_at)
 WHERE r.before IS NOT NULL AND epoch_us(r.before - d.first_seen) / 1e6 > 3600
 """
+
+
+def flow_class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export hour and attack class: the class's share of that hour against its training share.
+
+    Training rows are those on the training side of the key-hash split. A
+    class absent from training has share 0 there. Large changes flag a shift
+    in the traffic mix before a model is retrained or trusted.
+    """
+    flows = read_table(spark, data_dir, FLOW_RECORDS)
+    hourly = flows.groupBy(F.date_trunc("hour", "exported_at").cast("timestamp_ntz").alias("hour_start"), F.col("Attack").alias("attack")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    # An hour's group holds one row per class seen in that hour.
+    hour_total = F.sum("rows").over(Window.partitionBy("hour_start"))
+    train = flows.where(is_train("flow_id")).groupBy(F.col("Attack").alias("attack")).agg(F.count(F.lit(1)).alias("_train_rows"))
+    train_total = F.sum("_train_rows").over(Window.partitionBy())
+    train_share = train.select("attack", (F.col("_train_rows") / train_total).alias("train_share"))
+    share = F.col("rows") / hour_total
+    return (
+        hourly.select("hour_start", "attack", F.col("rows").cast("bigint"), share.alias("share"))
+        .join(train_share, "attack", "left")
+        .select(
+            "hour_start", "attack", "rows", "share",
+            F.coalesce("train_share", F.lit(0.0)).alias("train_share"),
+            (F.col("share") - F.coalesce("train_share", F.lit(0.0))).alias("share_change"),
+        )
+    )
+
+
+FLOW_CLASS_DRIFT_SQL = """
+WITH h AS (SELECT date_trunc('hour', exported_at) AS hour_start, Attack AS attack, count(*) AS rows FROM flow_records GROUP BY 1, 2),
+t AS (SELECT Attack AS attack, count(*) / sum(count(*)) OVER () AS train_share FROM flow_records
+      WHERE ('0x' || substr(md5('42:' || CAST(flow_id AS VARCHAR)), 1, 8))::BIGINT < 0.7 * 4294967296 GROUP BY 1)
+SELECT h.hour_start, h.attack, CAST(h.rows AS BIGINT) AS rows, h.rows / sum(h.rows) OVER (PARTITION BY h.hour_start) AS share,
+       coalesce(t.train_share, 0.0) AS train_share,
+       h.rows / sum(h.rows) OVER (PARTITION BY h.hour_start) - coalesce(t.train_share, 0.0) AS share_change
+FROM h LEFT JOIN t USING (attack)
+"""
