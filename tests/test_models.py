@@ -136,3 +136,13 @@ def test_flow_feature_importance_is_a_ranking_of_all_features(spark, small_dir):
     weights = [r["importance"] for r in rows]
     assert weights == sorted(weights, reverse=True)
     assert math.isclose(sum(weights), 1.0, abs_tol=1e-9) or sum(weights) == 0.0
+
+
+def test_node_timing_accuracy_does_not_depend_on_node_count(spark, small_dir):
+    from sylvan.plans import flows
+
+    rows = flows.flows_node_timing(spark, small_dir, node_counts=(1, 3), trace_path=work_path(spark, "timing")).collect()
+    assert [r["number_of_nodes"] for r in rows] == [1, 3]
+    assert rows[0]["accuracy"] == rows[1]["accuracy"]
+    n = read_table(spark, small_dir, "flow_records").count()
+    assert all(r["row_count"] == n and r["step"] == 0 and r["scale_factor"] == 1 for r in rows)
