@@ -13,69 +13,66 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sylvan.llm.common import DOCUMENTS, stored, text_slices
 from sylvan.operators.ordering import with_positions
 from sylvan.sources.tables import read_table
 
 CAPACITY = 2048
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The ranks of the vocabulary that ``byte_bpe_50k.json`` holds for the tokenizers library; both give the same ids.
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Ids of single marks in that vocabulary.
+MARKS = {m: array("I", [i]).tobytes() for m, i in ((".", 13), (",", 11))}
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class ByteTokenizer:
-    """Ids of a byte-level BPE tokenizer as little-endian 32-bit numbers, with words remembered.
+    """Ids of a byte-level BPE vocabulary as little-endian 32-bit numbers, with words remembered.
 
     A space before a character that is no white space always starts a new token, so a text can be
-    cut there and each part encoded by itself.
+    cut there and each part encoded by itself. Special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str, most_words: int = 200_000) -> None:
+        with open(path, "rb") as f:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.ids_of = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new words in one call; letters and the marks behind them are separate tokens."""
-        stems = {p: p.rstrip(".,!?;:") for p in parts}
-        stems = {p: s if s and s[-1].isalpha() else p for p, s in stems.items()}
-        needed = {*stems.values()} - self.words.keys()
-        needed = list(needed)
-        for word, found in zip(needed, self.tokenizer.encode_batch_fast([f" {w}" for w in needed], add_special_tokens=False)):
-            self.words[word] = array("I", found.ids).tobytes()
-        for part, stem in stems.items():
-            if part != stem:
-                mark = part[len(stem) :]
-                if (after := self.words.get(f"\0{mark}")) is None:
-                    after = self.words[f"\0{mark}"] = self._ids(mark)
-                self.words[part] = self.words[stem] + after
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [t.split(" ") if "  " not in t else None for t in texts]
-        new = {w for parts in cut if parts for w in parts[1:]} - self.words.keys()
-        if new:
-            self._learn(new)
-        for text, parts in zip(texts, cut):
-            if parts is None:
-                yield self._ids(text)
-            else:
-                yield self._ids(parts[0]) + b"".join(map(self.words.__getitem__, parts[1:]))
-        if len(self.words) > self.most_words:  # the earliest words are mostly the frequent ones
-            self.words = dict(islice(self.words.items(), self.most_words // 4))
+        return array("I", self.ids_of(text)).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        """Encode a new word; letters and a mark behind them are separate tokens."""
+        if word[-1:] in MARKS and word[-2:-1].isalpha():
+            ids = (self.words.get(word[:-1]) or self._learn(word[:-1])) + MARKS[word[-1]]
+        else:
+            ids = self._ids(f" {word}")
+        self.words[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if "  " in text:
+            return self._ids(text)
+        first, *rest = text.split(" ")
+        known = self.words
+        ids = self._ids(first) + b"".join([known.get(w) or self._learn(w) for w in rest])
+        if len(known) > self.most_words:  # the earliest words are mostly the frequent ones
+            self.words = dict(islice(known.items(), self.most_words // 2))
+        return ids
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -87,11 +84,10 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(tokenizer_path)
-        for batch in text_slices(batches, 1_000_000):
+        for batch in text_slices(batches):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                ids += END_ID.to_bytes(4, "little")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = tokenizer.encode(text or "") + END_ID.to_bytes(4, "little")
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -192,7 +188,7 @@ def packed(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize ``docs`` and pack their pieces into as few sequences of ``capacity`` tokens as found.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` on every machine; by default ``TOKENIZER_DIR`` names it.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every machine; by default ``TOKENIZER_DIR`` names it.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return packed(stored(pieces(docs, path, capacity)), capacity)

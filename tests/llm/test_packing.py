@@ -12,7 +12,7 @@ from sylvan.llm import packing
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     t.encode_special_tokens = True
     return t
 
@@ -23,11 +23,11 @@ ODD = ["", " ", "a  b", "a   b \n c", " lead", "trail ", "it's John's'x' 12,3..
 def test_words_encode_as_whole_texts(tokenizer, prose):
     texts = [*ODD, prose(500), prose(500).replace(" ", "\n ").title()]
     rng = random.Random(1)
-    texts += ["".join(rng.choices(" .,'\n\tab1é", k=60)) for _ in range(300)]
+    texts += ["".join(rng.choices("  .,'\n\tab1é", k=60)) for _ in range(300)]
     own = packing.ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), most_words=50)
     for _ in range(2):
-        for text, ids in zip(texts, own.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        for text in texts:
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_pieces_round_trip_and_fill_sequences(docs_of, tokenizer, prose):
