@@ -101,7 +101,7 @@ def window_counts(docs: DataFrame) -> DataFrame:
     """How often each window of characters occurs in all texts; tasks sum their own counts first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 8_000_000):
+        for batch in text_slices(batches, 3_000_000):
             keys, n = np.unique(np.concatenate([windows(t) for t in batch.column("text").to_pylist()]), return_counts=True)
             for i in range(0, len(keys), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(keys[i : i + 100_000]), pa.array(n[i : i + 100_000])], ["window", "n"])
@@ -154,7 +154,7 @@ def scored(docs: DataFrame, network: WindowNetwork) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(weights)
-        for batch in text_slices(batches, 8_000_000):
+        for batch in text_slices(batches, 3_000_000):
             found = [windows(t) for t in batch.column("text").to_pylist()]
             n = np.array([len(x) for x in found])
             keys, at = np.unique(np.concatenate(found), return_inverse=True)
