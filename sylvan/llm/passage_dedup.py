@@ -103,10 +103,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _in_buckets(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each hash and, for sorted hashes, where each bucket starts; the last number is the end."""
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    return bucket, np.searchsorted(bucket, np.arange(buckets + 1))
+def _codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, above the 32 bits that tell hashes of one bucket apart.
+
+    A chance match only sends a suffix in vain, as texts are compared later.
+    """
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) & ~np.uint64(2**32 - 1)) | hashes & np.uint64(2**32 - 1)
+
+
+def _packed(values: np.ndarray | bytes) -> bytes:
+    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 1)
 
 
 def _shared_starts(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -115,22 +121,22 @@ def _shared_starts(blocks: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             _, ends, data = _opened(row)
-            hashes = np.unique(anchors(data, ends)[3])
-            cuts = _in_buckets(hashes, buckets)[1]
-            parts = [(b, hashes[cuts[b] : cuts[b + 1]].tobytes()) for b in range(buckets) if cuts[b] < cuts[b + 1]]
+            codes = np.unique(_codes(anchors(data, ends)[3], buckets))
+            cuts = np.searchsorted(codes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            parts = [(b, codes[cuts[b] : cuts[b + 1]].astype(np.uint32).tobytes()) for b in range(buckets) if cuts[b] < cuts[b + 1]]
             if parts:
                 yield pa.RecordBatch.from_pydict({"bucket": [b for b, _ in parts], "block": [row["block"]] * len(parts), "hashes": [h for _, h in parts]})
 
     def compare(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+        sent = [np.frombuffer(h, np.uint32) for h in table.column("hashes").to_pylist()]
         every = np.sort(np.concatenate(sent))
         twice = np.unique(every[1:][every[1:] == every[:-1]])
         shared = [np.intersect1d(h, twice, assume_unique=True).tobytes() for h in sent]
-        return pa.table({"block": table.column("block"), "hashes": pa.array(shared, pa.binary())})
+        return pa.table({"bucket": table.column("bucket"), "block": table.column("block"), "hashes": pa.array(shared, pa.binary())})
 
     sent = blocks.mapInArrow(send, "bucket long, block long, hashes binary")
-    found = sent.groupBy("bucket").applyInArrow(compare, "block long, hashes binary")
-    return found.groupBy("block").agg(F.collect_list("hashes").alias("shared"))
+    found = sent.groupBy("bucket").applyInArrow(compare, "bucket long, block long, hashes binary")
+    return found.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("shared"))
 
 
 def suffix_run(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -155,24 +161,22 @@ def _sent_runs(blocks: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
             first, last, anchor, hashes = anchors(data, ends)
             if not len(first):
                 continue
-            document = np.searchsorted(ends, first, side="right")
-            order = np.lexsort((document, hashes))
-            near = (hashes[order[1:]] == hashes[order[:-1]]) & (document[order[1:]] != document[order[:-1]])
-            known = np.unique(np.concatenate([np.frombuffer(b"".join(row["shared"] or []), np.uint64), hashes[order[1:][near]]]))
-            chosen = np.flatnonzero(np.isin(hashes, known))
-            bucket = _in_buckets(hashes[chosen], buckets)[0]
-            chosen = chosen[np.argsort(bucket, kind="stable")]
-            cuts = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+            document, codes = np.searchsorted(ends, first, side="right"), _codes(hashes, buckets)
+            order = np.lexsort((document, codes))
+            near = (codes[order[1:]] == codes[order[:-1]]) & (document[order[1:]] != document[order[:-1]])
+            known = [np.frombuffer(x["hashes"], np.uint32) | np.uint64(x["bucket"] << 32) for x in row["shared"] or []]
+            chosen = order[np.isin(codes[order], np.concatenate([codes[order[1:][near]], *known]))]
+            cuts = np.searchsorted(codes[chosen] >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
             for b in np.flatnonzero(np.diff(cuts)):
                 own = chosen[cuts[b] : cuts[b + 1]]
                 keys = suffix_run(data, first[own], last[own], anchor[own])
                 unique, at = np.unique(keys.view(f"S{WIDTH}").ravel(), return_inverse=True)
                 prefixes, rest = front_coded(unique.view(np.uint8).reshape(-1, WIDTH))
-                values = {"prefixes": prefixes, "rest": rest, "at": at.astype(np.int64).tobytes(), "owner": ids[document[own]].tobytes()}
-                values |= {"first": first[own].tobytes(), "last": last[own].tobytes()}
-                yield pa.RecordBatch.from_pydict({"bucket": [int(b)], "block": [row["block"]]} | {k: [v] for k, v in values.items()})
+                values = {"prefixes": prefixes, "rest": rest, "at": at.astype(np.uint32), "owner": ids[document[own]]}
+                values |= {"first": first[own], "more": (last - first)[own].astype(np.uint8)}
+                yield pa.RecordBatch.from_pydict({"bucket": [int(b)], "block": [row["block"]]} | {k: [_packed(v)] for k, v in values.items()})
 
-    fields = "bucket long, block long, prefixes binary, rest binary, at binary, owner binary, first binary, last binary"
+    fields = "bucket long, block long, prefixes binary, rest binary, at binary, owner binary, first binary, more binary"
     return blocks.join(shared, "block", "left").mapInArrow(run, fields)
 
 
@@ -205,13 +209,14 @@ def _partly(keys: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
 
 def _merge(table: pa.Table) -> pa.Table:
     """Merge the runs of one bucket and return for each block where its repeated passages start and end."""
-    rows = table.to_pylist()
+    rows = [{k: zstandard.decompress(v) for k, v in r.items() if k not in ("bucket", "block")} for r in table.to_pylist()]
     runs = []
     for row in rows:
-        at, owner = np.frombuffer(row["at"], np.int64), np.frombuffer(row["owner"], np.int64)
+        at, owner = np.frombuffer(row["at"], np.uint32).astype(np.int64), np.frombuffer(row["owner"], np.int64)
         least = np.full(len(row["prefixes"]), np.iinfo(np.int64).max)
         np.minimum.at(least, at, owner)
-        runs.append((at, owner, least.tolist(), np.frombuffer(row["first"], np.int64), np.frombuffer(row["last"], np.int64)))
+        first = np.frombuffer(row["first"], np.int64)
+        runs.append((at, owner, least.tolist(), first, first + np.frombuffer(row["more"], np.uint8)))
     owners = [[0] * len(r["prefixes"]) for r in rows]  # of each suffix, the smallest id in any block
     partly: list[list[tuple[int, int, int]]] = [[] for _ in rows]
     place = [0] * len(rows)
