@@ -34,6 +34,7 @@ START = 16  # bytes hashed at an anchor, and the shortest shared prefix that mat
 REACH = PASSAGE - START  # an anchor lies at most so far behind the start of its passage
 WIDTH = PASSAGE + REACH + 2  # a suffix, the bytes before it, and both lengths
 CHUNK_BITS = 20
+BUCKETS_PER_PARTITION = 4  # a task merges one bucket at a time, so that it holds a part of its runs only
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -166,7 +167,7 @@ def _sent_runs(blocks: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
             near = (codes[order[1:]] == codes[order[:-1]]) & (document[order[1:]] != document[order[:-1]])
             known = [np.frombuffer(x["hashes"], np.uint32) | np.uint64(x["bucket"] << 32) for x in row["shared"] or []]
             chosen = order[np.isin(codes[order], np.concatenate([codes[order[1:][near]], *known]))]
-            cuts = np.searchsorted(codes[chosen] >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            cuts, sent = np.searchsorted(codes[chosen] >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64)), []
             for b in np.flatnonzero(np.diff(cuts)):
                 own = chosen[cuts[b] : cuts[b + 1]]
                 keys = suffix_run(data, first[own], last[own], anchor[own])
@@ -174,7 +175,9 @@ def _sent_runs(blocks: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
                 prefixes, rest = front_coded(unique.view(np.uint8).reshape(-1, WIDTH))
                 values = {"prefixes": prefixes, "rest": rest, "at": at.astype(np.uint32), "owner": ids[document[own]]}
                 values |= {"first": first[own], "more": (last - first)[own].astype(np.uint8)}
-                yield pa.RecordBatch.from_pydict({"bucket": [int(b)], "block": [row["block"]]} | {k: [_packed(v)] for k, v in values.items()})
+                sent.append({"bucket": int(b), "block": row["block"]} | {k: _packed(v) for k, v in values.items()})
+            if sent:
+                yield pa.RecordBatch.from_pylist(sent)
 
     fields = "bucket long, block long, prefixes binary, rest binary, at binary, owner binary, first binary, more binary"
     return blocks.join(shared, "block", "left").mapInArrow(run, fields)
@@ -285,7 +288,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     bytes left). Passages are judged on the texts as they come. A null text is empty, a null id the
     smallest, and rows with equal ids take nothing from each other.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     blocks = _blocks(docs)
     runs = _sent_runs(blocks, _shared_starts(blocks, buckets), buckets)
     found = runs.groupBy("bucket").applyInArrow(_merge, "block long, starts binary, stops binary")
