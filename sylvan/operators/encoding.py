@@ -98,7 +98,12 @@ def fit_encoder(
     non_finite_to_null: bool = False,
     handle_invalid: str = "error",
 ) -> PipelineModel:
-    """Fit the three-stage encoder on ``df`` (category counts are one distributed pass)."""
+    """Fit the three-stage encoder on ``df`` (category counts are one distributed pass).
+
+    ``handle_invalid`` is for the features only. On the label, a spare index for unseen values would add
+    a class that no row has and change how a tree splits, so such labels fail; ``without_label`` gives
+    an encoder for rows to be scored.
+    """
     fill = fill_stage(numeric, fills, label_sql, non_finite_to_null)
     stages = [fill]
     filled = fill.transform(df)
@@ -113,9 +118,7 @@ def fit_encoder(
         )
     if label_sql is not None:
         stages.append(
-            StringIndexer(
-                inputCol=LABEL_TEXT, outputCol=LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid=handle_invalid
-            ).fit(filled)
+            StringIndexer(inputCol=LABEL_TEXT, outputCol=LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="error").fit(filled)
         )
     stages.append(
         VectorAssembler(
@@ -127,6 +130,12 @@ def fit_encoder(
     return PipelineModel(stages=stages)
 
 
+def without_label(encoder: PipelineModel) -> PipelineModel:
+    """The encoder without its label indexer, for rows whose label is unknown or new."""
+    indexes_label = lambda s: hasattr(s, "getOutputCol") and s.isSet("outputCol") and s.getOutputCol() == LABEL_INDEX
+    return PipelineModel(stages=[s for s in encoder.stages if not indexes_label(s)])
+
+
 def label_names(encoder: PipelineModel) -> list[str]:
     """Class names in label-index order, taken from the fitted label indexer."""
     for stage in encoder.stages:

@@ -21,6 +21,7 @@ from sylvan.operators.ordering import prefix_scan, with_positions
 GRID_DEPTHS = (5, 10, 15, 20)
 GRID_MIN_INSTANCES = (100, 250, 500)
 MAX_BINS = 70
+MOST_BROADCAST_NODES = 500_000
 SEED = 42
 FOLD = "fold"
 # Memory for split statistics per pass: more nodes are split per pass over the
@@ -300,9 +301,9 @@ def tune_tree_by_depth_cuts(
         leaves = model.setLeafCol("_leaf_d").setPredictionCol("_unused").transform(held).select(
             F.col("_leaf_d").cast("int").alias("_leaf"), F.col(label).alias("_label")
         )
-        # One row per (leaf, depth limit): its size is known when the job is
-        # planned, so Spark broadcasts it only while under the broadcast limit.
-        joined = leaves.join(table, "_leaf")
+        # One row per leaf and depth limit. Held-out rows would all be shuffled on the leaf number
+        # otherwise, so the table is broadcast unless the tree is too large for that.
+        joined = leaves.join(F.broadcast(table) if len(nodes) <= MOST_BROADCAST_NODES else table, "_leaf")
         rows = joined.groupBy("_depth").agg(F.avg((F.col("_pred") == F.col("_label")).cast("double")).alias("acc")).collect()
         return {int(r["_depth"]): float(r["acc"]) for r in rows}
 
@@ -318,8 +319,9 @@ def tune_tree_by_depth_cuts(
         )
     for m, accs in results:
         for d in depths:
-            correct[(d, m)].append(accs.get(d, 0.0))
-    scores = [(int(d), int(m), sum(correct[(d, m)]) / num_folds) for d in depths for m in min_instances]
+            if d in accs:  # a fold without rows has no accuracy
+                correct[(d, m)].append(accs[d])
+    scores = [(int(d), int(m), sum(correct[(d, m)]) / max(1, len(correct[(d, m)]))) for d in depths for m in min_instances]
     best = max(range(len(scores)), key=lambda i: (scores[i][2], -i))
     d, m, s = scores[best]
     model = entropy_tree(d, m, max_bins, seed, label=label).fit(train)

@@ -9,7 +9,6 @@ copies of a row always land on the same side and in the same fold.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -71,11 +70,17 @@ def _finish(key: str, encoder: PipelineModel, table: DataFrame, feature_names: l
     return Prepared(key, encoder, encoded, feature_names, encoding.label_names(encoder), [encoded])
 
 
-def prepare_census(census: DataFrame, fit_on: DataFrame | None = None, extra: Sequence[str] = ()) -> Prepared:
-    """Census records encoded (frequency indexes, median-filled numerics, normalised label) and split."""
-    source = census if fit_on is None else fit_on
-    fills = collect_medians(source, CENSUS_NUMERIC)
-    encoder = encoding.fit_encoder(source, CENSUS_CATEGORICAL, CENSUS_NUMERIC, fills, INCOME_LABEL_SQL, handle_invalid="keep")
+def prepare_census(
+    census: DataFrame, fit_on: DataFrame | None = None, extra: Sequence[str] = (), encoder: PipelineModel | None = None
+) -> Prepared:
+    """Census records encoded (frequency indexes, median-filled numerics, normalised label) and split.
+
+    A saved ``encoder`` is applied as it is.
+    """
+    if encoder is None:
+        source = census if fit_on is None else fit_on
+        fills = collect_medians(source, CENSUS_NUMERIC)
+        encoder = encoding.fit_encoder(source, CENSUS_CATEGORICAL, CENSUS_NUMERIC, fills, INCOME_LABEL_SQL, handle_invalid="keep")
     return _finish("record_id", encoder, census, list(CENSUS_CATEGORICAL) + list(CENSUS_NUMERIC), extra)
 
 
@@ -162,8 +167,3 @@ def record_step(
     store.append(spark.createDataFrame([row], TRACE_SCHEMA))
     return (step, scale_factor, nodes, size_bytes, row_count, ev.accuracy, ev.tuned.training_time_seconds, ev.evaluation_time_seconds)
 
-
-def timed(fn, *args, **kwargs):
-    start = time.perf_counter()
-    out = fn(*args, **kwargs)
-    return out, time.perf_counter() - start

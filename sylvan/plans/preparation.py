@@ -122,7 +122,7 @@ def baseline_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = read_table(spark, data_dir, FLOW_RECORDS)
     cleaned, features, _ = cleaned_flow_features(flows)
     codes = byte_order_codes(flows, FLOW_TARGET, "_attack", "attack_code")
-    return cleaned.join(codes, cleaned[FLOW_TARGET] == codes["_attack"]).select(
+    return cleaned.join(F.broadcast(codes), cleaned[FLOW_TARGET] == codes["_attack"]).select(
         FLOW_KEY, "attack_code", F.array(*[F.col(c) for c in features]).alias("features")
     )
 

@@ -23,25 +23,19 @@ _LATEST_SQL = f"""latest AS (
 
 
 def trace_write(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Store trace records once each, partitioned by run_id, and return the store read back.
-
-    The records are appended a second time, as a rerun would: that append
-    finds every record already stored and adds nothing.
-    """
+    """Store trace records once each, partitioned by run_id, and return the store read back."""
     store = traces.TraceStore(spark, store_path or work_path(spark, "trace_store"))
     records = read_table(spark, data_dir, RUN_TRACES)
-    added = store.append(records)
-    again = store.append(records)
-    log.info("trace_write: %d records added, %d on rerun", added, again)
+    log.info("trace_write: %d records added", store.append(records))
     return store.read()
 
 
 TRACE_WRITE_SQL = f"SELECT DISTINCT {_TRACE_COLS} FROM run_traces"
 
 
-def trace_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest record of every (run_id, step); restarted runs replace earlier results."""
-    return traces.latest_per_step(read_table(spark, data_dir, RUN_TRACES))
+def trace_latest(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the records into the stored table, the latest of every (run_id, step); restarted runs replace earlier results."""
+    return traces.merge_steps(spark, read_table(spark, data_dir, RUN_TRACES), table_path or work_path(spark, "trace_latest"))
 
 
 TRACE_LATEST_SQL = f"WITH {_LATEST_SQL} SELECT * FROM latest"
@@ -58,8 +52,7 @@ def trace_file_scan(spark: SparkSession, data_dir: str, report_path: str | None
     report = report_path or work_path(spark, "invalid_trace_files")
     invalid.write.mode("errorifexists").parquet(report)
     bad = spark.read.parquet(report)
-    log.warning("trace_file_scan: %d files are not valid JSON, listed in %s: %s", bad.count(), report,
-                [r["path"] for r in bad.limit(20).collect()])
+    log.warning("trace_file_scan: %d files are not valid JSON, listed in %s", bad.count(), report)
     best = traces.latest_file_record(records)
     return best.select(
         "run_id", "step", "scale_factor", "number_of_nodes", "dataset_size_bytes", "accuracy",
@@ -70,8 +63,8 @@ def trace_file_scan(spark: SparkSession, data_dir: str, report_path: str | None
 def trace_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Newer records and older trace files merged into one row per (run_id, step).
 
-    Records win over files. The merged table is written (overwriting by
-    run_id and step) and returned.
+    Records win over files. The rows are merged into the stored table, whose
+    other runs and steps stay as they are, and the whole table is returned.
     """
     latest = traces.latest_per_step(read_table(spark, data_dir, RUN_TRACES)).withColumn("source", F.lit("records"))
     files = trace_file_scan(spark, data_dir)
@@ -81,9 +74,7 @@ def trace_merge(spark: SparkSession, data_dir: str, table_path: str | None = Non
         F.lit(None).cast("timestamp_ntz").alias("recorded_at"), F.lit("files").alias("source"),
     )
     merged = latest.unionByName(from_files)
-    target = table_path or work_path(spark, "trace_merged")
-    merged.write.mode("overwrite").partitionBy("run_id").parquet(target)
-    return spark.read.parquet(target).select(*merged.columns)
+    return traces.merge_steps(spark, merged, table_path or work_path(spark, "trace_merged"))
 
 
 def scalability_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current is not None:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="sylvan-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.conf.set(_CONF_KEY, local)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.functions.labels import strip_white
+
 BOM = "﻿"
 
 # The census CSV header: its 15 column names in file order, joined by ', '.
@@ -39,7 +41,7 @@ def files_under(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def _is_blank(line: F.Column) -> F.Column:
-    return F.trim(line) == ""
+    return strip_white(line) == ""
 
 
 def _with_headers(lines: DataFrame, skip: F.Column) -> DataFrame:
@@ -130,10 +132,9 @@ def parse_flow_lines(lines: DataFrame, numeric_columns: Sequence[str] | None = N
     values, checks = {}, []
     for name in numeric_columns:
         cell = F.try_element_at(F.col("_cells"), F.lit(name))
-        text = F.trim(cell)
-        parsed = text.try_cast("bigint")
-        values[name] = F.when(text != "", parsed)
-        checks.append(F.coalesce(text == "", F.lit(True)) | (text.rlike(_INTEGER) & parsed.isNotNull()))
+        parsed = cell.try_cast("bigint")
+        values[name] = F.when(cell != "", parsed)
+        checks.append(F.coalesce(cell == "", F.lit(True)) | (cell.rlike(_INTEGER) & parsed.isNotNull()))
     numbers_ok = F.lit(True)
     for c in checks:
         numbers_ok = numbers_ok & c

@@ -10,7 +10,7 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from sylvan.session import path_exists
+from sylvan.session import checkpoint_dir, path_exists
 
 log = logging.getLogger("sylvan")
 
@@ -70,7 +70,7 @@ class TraceStore:
         fresh = fresh.cache()
         added = fresh.count()
         if added:
-            fresh.write.mode("append").partitionBy("run_id").parquet(self.path)
+            fresh.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(self.path)
         fresh.unpersist()
         return int(added)
 
@@ -95,6 +95,23 @@ def latest_per_step(traces: DataFrame) -> DataFrame:
     )
 
 
+def merge_steps(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``rows`` into the table by (run_id, step) and return the whole table.
+
+    The record with the greatest recorded_at wins, a null being the least. Other runs and steps stay
+    as they are: only the partitions of runs present in ``rows`` are rewritten, from a checkpoint, so
+    the write never reads the files it replaces. Merging the same rows again changes nothing.
+    """
+    checkpoint_dir(spark)
+    schema, columns = rows.schema, rows.columns
+    stored = lambda: spark.read.schema(schema).parquet(table_path).select(*columns)
+    if path_exists(spark, table_path):
+        rows = rows.unionByName(stored().join(rows.select("run_id").distinct(), "run_id", "left_semi"))
+    merged = latest_per_step(rows).checkpoint(eager=True)
+    merged.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_path)
+    return stored()
+
+
 def parse_trace_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(step records, invalid files) from step-keyed JSON trace bodies.
 
@@ -106,8 +123,13 @@ def parse_trace_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "path",
         "modified_at",
         F.split(F.col("path"), "/").getItem(1).alias("run_id"),
-        F.from_json("body", f"map<string, struct<{STEP_RECORD_DDL}>>", {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).alias("steps"),
-    )
+        # Spark ignores what follows a JSON value, so the body is read as the only item of a list.
+        F.from_json(
+            F.concat(F.lit("["), "body", F.lit("]")),
+            f"array<map<string, struct<{STEP_RECORD_DDL}>>>",
+            {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
+        ).alias("items"),
+    ).withColumn("steps", F.when(F.size("items") == 1, F.col("items")[0]))
     invalid = parsed.where(F.col("steps").isNull()).select("path", "modified_at")
     records = parsed.where(F.col("steps").isNotNull()).select(
         "run_id", "path", "modified_at", F.explode("steps").alias("step_key", "r")

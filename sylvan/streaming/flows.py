@@ -93,7 +93,7 @@ def load_scorer(model_dir: str) -> tuple[PipelineModel, DecisionTreeClassificati
     """The saved encoder (with its cleaning values) and tree, loaded once at start."""
     encoder = PipelineModel.load(f"{model_dir}/encoder")
     tree = DecisionTreeClassificationModel.load(f"{model_dir}/tree")
-    return encoder, tree, encoding.label_names(encoder)
+    return encoding.without_label(encoder), tree, encoding.label_names(encoder)
 
 
 def scored_flows(stream: DataFrame, model_dir: str) -> DataFrame:

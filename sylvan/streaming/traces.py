@@ -6,42 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sylvan.session import checkpoint_dir, path_exists
-from sylvan.sources.traces import TRACE_COLUMNS, TRACE_SCHEMA, latest_per_step
+from sylvan.sources.traces import TRACE_COLUMNS, TRACE_SCHEMA, merge_steps
 
 
 def trace_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(TRACE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge a batch into the table by (run_id, step), keeping the greatest recorded_at.
-
-    Only the partitions (run_ids) present in the batch are read and rewritten,
-    with dynamic partition overwrite. The merged rows are checkpointed first,
-    so the rewrite never reads the files it replaces. Replaying a batch gives
-    the same table, which makes the upsert safe to retry.
-    """
-    checkpoint_dir(spark)
-    incoming = batch.select(*TRACE_COLUMNS)
-    if path_exists(spark, table_path):
-        runs = incoming.select("run_id").distinct()
-        stored = spark.read.schema(TRACE_SCHEMA).parquet(table_path).select(*TRACE_COLUMNS).join(runs, "run_id", "left_semi")
-        incoming = incoming.unionByName(stored)
-    merged = latest_per_step(incoming).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(table_path)
-    )
-
-
 def start_upsert(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table_path)
+        merge_steps(spark, batch.select(*TRACE_COLUMNS), table_path)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     if available_now:

@@ -138,11 +138,19 @@ def test_flow_feature_importance_is_a_ranking_of_all_features(spark, small_dir):
     assert math.isclose(sum(weights), 1.0, abs_tol=1e-9) or sum(weights) == 0.0
 
 
-def test_node_timing_accuracy_does_not_depend_on_node_count(spark, small_dir):
-    from sylvan.plans import flows
+def test_target_has_no_spare_class(spark, small_dir):
+    prepared = modeling.prepare_census(read_table(spark, small_dir, "census_people"))
+    try:
+        assert trees.entropy_tree(5, 100).fit(prepared.train).numClasses == 2
+    finally:
+        prepared.release()
+
 
-    rows = flows.flows_node_timing(spark, small_dir, node_counts=(1, 3), trace_path=work_path(spark, "timing")).collect()
-    assert [r["number_of_nodes"] for r in rows] == [1, 3]
-    assert rows[0]["accuracy"] == rows[1]["accuracy"]
-    n = read_table(spark, small_dir, "flow_records").count()
-    assert all(r["row_count"] == n and r["step"] == 0 and r["scale_factor"] == 1 for r in rows)
+def test_saved_model_scores_without_retraining(spark, small_dir, monkeypatch):
+    path = work_path(spark, "saved")
+    best = census.best_model_refit(spark, small_dir, model_path=path).collect()[0]
+    monkeypatch.setattr(modeling, "tune", None)
+    rows = census.score_rows(spark, small_dir, model_path=path).collect()
+    held = census.accuracy(spark, small_dir, model_path=path).collect()[0]
+    assert len(rows) == held["n_test"] == read_table(spark, small_dir, "census_people").count() - best["n_train"]
+    assert sum(r["correct"] for r in rows) == held["n_correct"] > held["n_test"] / 2

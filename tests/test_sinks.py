@@ -1,11 +1,15 @@
 """Files and tables the jobs write: the shuffled half as CSV, the census load's tables, the trace store."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from sylvan.plans import landing, sampling, traces
 from sylvan.session import work_path
 from sylvan.sources.files import read_csv
+from sylvan.sources.landed import CENSUS_HEADER_NAMES, parse_census_lines, parse_flow_lines
 from sylvan.sources.tables import read_table
+from sylvan.sources.traces import merge_steps, parse_trace_files
 from tests.helpers import bag
 
 
@@ -39,3 +43,37 @@ def test_trace_store_append_is_idempotent(spark, small_dir):
     assert again.count() == n
     raw = read_table(spark, small_dir, "run_traces")
     assert n == raw.select("run_id", "step", "recorded_at").distinct().count()
+
+
+RECORD = "run_id string, step int, scale_factor int, recorded_at timestamp_ntz"
+
+
+def test_merge_keeps_other_runs_and_steps(spark):
+    path = work_path(spark, "merge")
+    at = lambda day: datetime(2026, 3, day)
+    rows = lambda *r: spark.createDataFrame([*r], RECORD)
+    merge_steps(spark, rows(("007", 0, 1, at(1)), ("007", 1, 2, at(1)), ("b", 0, 1, at(1))), path)
+    got = merge_steps(spark, rows(("007", 1, 9, at(2)), ("007", 0, 9, None), ("c", 0, 1, None)), path)
+    want = [("007", 0, 1, at(1)), ("007", 1, 9, at(2)), ("b", 0, 1, at(1)), ("c", 0, 1, None)]
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_trace_files_with_text_after_the_object_are_invalid(spark):
+    step = '{"0": {"accuracy": 0.5, "scale_factor": 1}}'
+    bodies = {"good": step, "cut": step[:20], "more": f"{step} rest", "two": f"{step} {step}", "list": f"{step}, {step}"}
+    files = spark.createDataFrame([(f"traces/{k}/f.json", None, v) for k, v in bodies.items()], "path string, modified_at timestamp_ntz, body string")
+    records, invalid = parse_trace_files(files)
+    assert [r["run_id"] for r in records.collect()] == ["good"]
+    assert sorted(r["path"].split("/")[1] for r in invalid.collect()) == ["cut", "list", "more", "two"]
+
+
+def test_blank_lines_and_cells(spark):
+    # Made-up landed lines: white space only, and cells that hold a blank.
+    header = ", ".join(CENSUS_HEADER_NAMES)
+    lines = [("c", 1, header), ("c", 2, "\t"), ("c", 3, " \r"), ("c", 4, "x")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    assert [(r["line_no"], r["reason"]) for r in parse_census_lines(df)[1].collect()] == [(4, "field_count")]
+    lines = [("f", 1, "A,B,Attack"), ("f", 2, "1,,x"), ("f", 3, "1, ,x"), ("f", 4, "1,2,x")]
+    valid, bad, _ = parse_flow_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert sorted((r["line_no"], r["B"]) for r in valid.collect()) == [(2, None), (4, 2)]
+    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(3, "bad_number")]
