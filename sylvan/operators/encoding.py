@@ -86,7 +86,7 @@ def fill_stage(
         exprs.append(f"coalesce({v}, {_sql_literal(fills.get(c))}) AS {_q(filled_name(c))}")
     if label_sql is not None:
         exprs.append(f"{label_sql} AS {LABEL_TEXT}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
+    return SQLTransformer(statement=f"SELECT {', '.join(['*', *exprs])} FROM __THIS__")
 
 
 def fit_encoder(

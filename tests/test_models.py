@@ -1,14 +1,17 @@
 """Trees on small planted-rule tables built here, and the census jobs on the smallest data."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from sylvan.operators import encoding, trees
-from sylvan.plans import census, modeling
+from sylvan.operators.roles import CENSUS_CATEGORICAL
+from sylvan.plans import arrivals, census, modeling
 from sylvan.session import work_path
+from sylvan.sources.landed import parse_census_lines
 from sylvan.sources.tables import read_table
 
 
@@ -154,3 +157,17 @@ def test_saved_model_scores_without_retraining(spark, small_dir, monkeypatch):
     held = census.accuracy(spark, small_dir, model_path=path).collect()[0]
     assert len(rows) == held["n_test"] == read_table(spark, small_dir, "census_people").count() - best["n_train"]
     assert sum(r["correct"] for r in rows) == held["n_correct"] > held["n_test"] / 2
+    groups = census.group_error_rates(spark, small_dir, model_path=path).collect()
+    wrong = {"sex": 0, "race": 0}
+    for r in groups:
+        low = r["records"] - r["actual_high"]
+        wrong[r["group_column"]] += round((r["false_high_rate"] or 0) * low + (r["false_low_rate"] or 0) * r["actual_high"])
+    assert wrong["sex"] == wrong["race"] == held["n_test"] - held["n_correct"]
+
+
+def test_unseen_values_of_new_files(spark, small_dir):
+    known = {(c, r[0]) for c in CENSUS_CATEGORICAL for r in read_table(spark, small_dir, "census_people").select(c).distinct().collect()}
+    new, _ = parse_census_lines(read_table(spark, small_dir, "census_arrivals"))
+    want = Counter((c, r[c]) for r in new.collect() for c in CENSUS_CATEGORICAL if (c, r[c]) not in known)
+    got = {(r["column_name"], r["value"]): r["records"] for r in arrivals.encoder_unseen_values(spark, small_dir).collect()}
+    assert got == want and got
