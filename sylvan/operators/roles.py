@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType
+from pyspark.sql.types import NumericType
 
 # Census income table: key, categorical features, numeric features and target.
 CENSUS_KEY = "record_id"
@@ -64,6 +64,10 @@ def flow_feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in excluded]
 
 
+def flow_roles(df: DataFrame) -> RoleSpec:
+    return RoleSpec(FLOW_KEY, FLOW_TARGET, (), tuple(flow_feature_columns(df)))
+
+
 def drop_exact(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Remove columns whose names match exactly (case-sensitive), keeping order."""
     drop = set(names)
@@ -101,6 +105,3 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Columns of numeric type (integer, bigint, double, ...) not in ``exclude``, in table order."""
     skip = set(exclude)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
-
-
-INTEGRAL_OR_DOUBLE = (IntegerType, LongType, DoubleType)

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import encoding, trees
 from sylvan.operators.cleaning import collect_medians
-from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_NUMERIC, flow_feature_columns
+from sylvan.operators.roles import CENSUS_ROLES, RoleSpec, flow_roles
 from sylvan.operators.sampling import fold_of, is_train, model_layout
 from sylvan.plans.encoding import INCOME_LABEL_SQL
 from sylvan.session import default_parallelism, remove_own_folder, work_path
 from sylvan.sources.traces import TRACE_SCHEMA, TraceStore
 
-FLOW_LABEL_SQL = "`Attack`"
-
 
 @dataclass
 class Prepared:
@@ -70,26 +68,35 @@ def _finish(key: str, encoder: PipelineModel, table: DataFrame, feature_names: l
     return Prepared(key, encoder, encoded, feature_names, encoding.label_names(encoder), [encoded])
 
 
-def prepare_census(
-    census: DataFrame, fit_on: DataFrame | None = None, extra: Sequence[str] = (), encoder: PipelineModel | None = None
-) -> Prepared:
-    """Census records encoded (frequency indexes, median-filled numerics, normalised label) and split.
+def fit_encoder(table: DataFrame, roles: RoleSpec, label_sql: str | None = None) -> PipelineModel:
+    """The encoder for the columns that ``roles`` declares, with category ranks and medians of ``table``.
 
-    A saved ``encoder`` is applied as it is.
+    The class is the target column as stored, or what ``label_sql`` makes of it. A numeric column
+    without any finite value becomes 0 everywhere, so that no tree splits on it.
     """
-    if encoder is None:
-        source = census if fit_on is None else fit_on
-        fills = collect_medians(source, CENSUS_NUMERIC)
-        encoder = encoding.fit_encoder(source, CENSUS_CATEGORICAL, CENSUS_NUMERIC, fills, INCOME_LABEL_SQL, handle_invalid="keep")
-    return _finish("record_id", encoder, census, list(CENSUS_CATEGORICAL) + list(CENSUS_NUMERIC), extra)
+    roles.validate(table)
+    medians = collect_medians(table, roles.numeric) if roles.numeric else {}
+    fills = {c: 0.0 if m is None else m for c, m in medians.items()}
+    label = label_sql or f"CAST(`{roles.target}` AS STRING)"
+    return encoding.fit_encoder(table, roles.categorical, roles.numeric, fills, label, non_finite_to_null=True, handle_invalid="keep")
+
+
+def prepare_table(
+    table: DataFrame, roles: RoleSpec, label_sql: str | None = None, extra: Sequence[str] = (), encoder: PipelineModel | None = None
+) -> Prepared:
+    """Any labelled table encoded, split and folded by its key; a given ``encoder`` is applied as it is."""
+    encoder = encoder or fit_encoder(table, roles, label_sql)
+    return _finish(roles.key, encoder, table, [*roles.categorical, *roles.numeric], extra)
+
+
+def prepare_census(census: DataFrame, extra: Sequence[str] = (), encoder: PipelineModel | None = None) -> Prepared:
+    """Census records with the normalised income as the class."""
+    return prepare_table(census, CENSUS_ROLES, INCOME_LABEL_SQL, extra, encoder)
 
 
 def prepare_flows(flows: DataFrame, extra: Sequence[str] = ()) -> Prepared:
-    """Flow rows encoded: Attack as stored is the class; 39 features cleaned and median-filled."""
-    features = flow_feature_columns(flows)
-    fills = collect_medians(flows, features)
-    encoder = encoding.fit_encoder(flows, (), features, fills, FLOW_LABEL_SQL, non_finite_to_null=True, handle_invalid="keep")
-    return _finish("flow_id", encoder, flows, features, extra)
+    """Flow rows with Attack as stored as the class and 39 cleaned, median-filled features."""
+    return prepare_table(flows, flow_roles(flows), extra=extra)
 
 
 def cv_parallelism(spark: SparkSession, settings: int) -> int:
@@ -167,3 +174,26 @@ def record_step(
     store.append(spark.createDataFrame([row], TRACE_SCHEMA))
     return (step, scale_factor, nodes, size_bytes, row_count, ev.accuracy, ev.tuned.training_time_seconds, ev.evaluation_time_seconds)
 
+
+def train_table(
+    spark: SparkSession,
+    table: DataFrame,
+    roles: RoleSpec,
+    run_id: str,
+    size_bytes: int,
+    trace_path: str | None = None,
+    label_sql: str | None = None,
+) -> DataFrame:
+    """Tune, refit and test an entropy tree on any labelled table, and write one trace record.
+
+    ``roles`` names the key, the target and the features; other columns are ignored. Rows are split
+    70/30 by their key. The target may not be null.
+    """
+    prepared = prepare_table(table, roles, label_sql)
+    try:
+        ev = train_evaluate(prepared, spark)
+        store = TraceStore(spark, trace_path or work_path(spark, f"{run_id}_trace"))
+        record_step(spark, store, run_id, 0, 1, None, size_bytes, prepared.rows.count(), ev)
+        return evaluation_row(spark, ev)
+    finally:
+        prepared.release()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.labels import strip_white
+from sylvan.session import checkpoint_dir
 
 BOM = "﻿"
 
@@ -29,6 +30,8 @@ FLOW_UNCHECKED = ("Label", "IPV4_SRC_ADDR", "IPV4_DST_ADDR", "SRC_TO_DST_SECOND_
 FLOW_TARGET = "Attack"
 
 _INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+MOST_BROADCAST_BYTES = 64 << 20
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
@@ -44,13 +47,21 @@ def _is_blank(line: F.Column) -> F.Column:
     return strip_white(line) == ""
 
 
+def _small(heads: DataFrame) -> DataFrame:
+    """The header table marked for broadcast if its measured size allows, so that lines need not be shuffled by file."""
+    checkpoint_dir(heads.sparkSession)
+    heads = heads.checkpoint(eager=True)
+    size = heads.agg(F.sum(F.octet_length("file_name") + F.octet_length("_header"))).first()[0] or 0
+    return F.broadcast(heads) if size <= MOST_BROADCAST_BYTES else heads
+
+
 def _with_headers(lines: DataFrame, skip: F.Column) -> DataFrame:
     """Adds each file's header line (its first non-skipped line) as ``_header`` and ``_header_no``."""
     kept = lines.where(~skip)
     heads = kept.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("_h")).select(
         "file_name", F.col("_h.line_no").alias("_header_no"), F.col("_h.line").alias("_header")
     )
-    return kept.join(heads, "file_name")
+    return kept.join(_small(heads), "file_name")
 
 
 def _int_field(text: F.Column, kind: str = "int") -> tuple[F.Column, F.Column]:
@@ -146,3 +157,35 @@ def parse_flow_lines(lines: DataFrame, numeric_columns: Sequence[str] | None = N
     )
     quarantine = checked.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"), "line")
     return valid, quarantine, list(numeric_columns)
+
+
+def parse_labelled_lines(
+    lines: DataFrame, delimiter: str, target: str, categorical: Sequence[str], numeric: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantine) for delimited files of any layout whose first line names the columns.
+
+    Valid rows carry file_name, line_no, the target and categories as written and the numeric columns
+    as doubles, null where empty. The quarantine gives a reason for every other line: 'field_count',
+    'no_target' or 'bad_number'. Fails if a header lacks one of the columns.
+    """
+    split = lambda text: F.split(text, rf"\Q{delimiter}\E", -1)
+    framed = _with_headers(lines, F.lit(False)).withColumn("_names", split(F.regexp_replace("_header", f"^{BOM}", "")))
+    wanted = [target, *categorical, *numeric]
+    lacking = F.array_except(F.array(*map(F.lit, wanted)), "_names")
+    bad = framed.where((F.col("line_no") == F.col("_header_no")) & (F.size(lacking) > 0)).select("file_name", lacking).first()
+    if bad:
+        raise ValueError(f"the header of {bad[0]} lacks the columns {bad[1]}")
+    framed = framed.where(F.col("line_no") != F.col("_header_no")).withColumn("_fields", split(F.col("line")))
+    cell = {c: F.try_element_at("_fields", F.array_position("_names", F.lit(c)).cast("int")) for c in wanted}
+    number = {c: F.when(cell[c].rlike(_DECIMAL), cell[c].try_cast("double")) for c in numeric}
+    numbers_ok = F.lit(True)
+    for c in numeric:
+        numbers_ok &= (cell[c] == "") | F.coalesce(F.abs(number[c]) < float("inf"), F.lit(False))
+    checked = framed.withColumn(
+        "_reason",
+        F.when(F.size("_fields") != F.size("_names"), "field_count").when(cell[target] == "", "no_target").when(~numbers_ok, "bad_number"),
+    )
+    valid = checked.where("_reason IS NULL").select(
+        "file_name", "line_no", *(cell[c].alias(c) for c in (target, *categorical)), *(number[c].alias(c) for c in numeric)
+    )
+    return valid, checked.where("_reason IS NOT NULL").select("file_name", "line_no", F.col("_reason").alias("reason"), "line")

@@ -69,21 +69,37 @@ def start_overwrite_table(result: DataFrame, table_path: str, checkpoint_path: s
 
 
 def watermarked_class_counts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Hourly class counts with a watermark on first_seen: flows behind it are dropped.
+    """Hourly class counts of distinct flows, without those that arrive behind a watermark on first_seen.
 
-    Each hour's row is emitted once the watermark passes the hour's end, and
-    its state is then released, so state stays bounded on an endless stream.
+    State is released once the watermark has passed it, so it stays bounded on an endless stream.
+    Spark moves the watermark between batches: a flow is late against the batches before its own.
     """
     # Watermarks need zoned timestamps; first_seen is local time without zone.
-    timed = stream.withColumn("_event_time", F.col("first_seen").cast("timestamp"))
+    timed = stream.withColumn("_event_time", F.col("first_seen").cast("timestamp")).withWatermark("_event_time", delay)
     return (
-        timed.withWatermark("_event_time", delay)
+        timed.dropDuplicates(["flow_id", "_event_time"])
         .groupBy(F.window("_event_time", "1 hour").alias("w"), F.col("Attack").alias("attack"))
         .agg(F.count(F.lit(1)).alias("flows"), F.count_if(F.col("Label") == 1).alias("attack_flows"))
         .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "attack", "flows", "attack_flows")
     )
 
 
+def start_changes(result: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Store the rows that each batch changes, in a folder for that batch; a batch that runs again replaces its own."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    return _run(result.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch), available_now)
+
+
+def latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last stored counts of every hour and class, hours still open included."""
+    changes = spark.read.parquet(table_path)
+    last = changes.groupBy("window_start", "attack").agg(F.max(F.struct("batch", "flows", "attack_flows")).alias("last"))
+    return last.select("window_start", "attack", "last.flows", "last.attack_flows")
+
+
 def start_append(result: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     writer = result.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path).option("path", table_path)
     return _run(writer, available_now)

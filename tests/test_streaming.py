@@ -97,3 +97,20 @@ def test_trace_upsert_survives_a_restart(spark):
     trace_stream.start_upsert(trace_stream.trace_stream(spark, f"{landing}/chunk-*"), table, ckpt).awaitTermination()
     got = {(x["run_id"], x["step"]): x["accuracy"] for x in trace_stream.read_table(spark, table).collect()}
     assert got == {("a", 0): 0.9, ("a", 1): 0.4}
+
+
+def test_a_flow_behind_the_watermark_is_dropped(spark):
+    landing, table, ckpt = (work_path(spark, n) for n in ("landing", "counts", "ckpt"))
+
+    def flow(i, hour, label=0):  # made-up flows
+        seen = T0 + dt.timedelta(hours=hour)
+        return (i, seen, seen, label, "Benign", 1.0)
+
+    # Flow 5 comes hours late, flow 6 on time, flow 1 twice.
+    _land(spark, landing, [[flow(1, 0)], [flow(1, 0), flow(2, 8)], [flow(3, 9)], [flow(5, 1), flow(6, 9, 1)]])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for _ in range(2):  # the second start finds nothing new
+        result = flow_stream.watermarked_class_counts(flow_stream.flow_stream(spark, f"{landing}/chunk-*", schema))
+        flow_stream.start_changes(result, table, ckpt).awaitTermination()
+    got = {r["window_start"]: (r["flows"], r["attack_flows"]) for r in flow_stream.latest_counts(spark, table).collect()}
+    assert got == {T0: (1, 0), T0 + dt.timedelta(hours=8): (1, 0), T0 + dt.timedelta(hours=9): (2, 1)}
