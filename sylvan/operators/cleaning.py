@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from sylvan.functions.numeric import finite_or_null, is_floating
 from sylvan.operators.ordering import prefix_scan
 
+# Ranks between which medians are looked for, and the sketch's accuracy: ranks are off by 1/100 at most.
+BRACKET = (0.45, 0.55)
+SKETCH_ACCURACY = 100
+
 
 def cast_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast ``columns`` to double in one projection; NaN and infinities stay as they are."""
@@ -24,15 +29,29 @@ def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def value_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def median_brackets(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Two finite values of each column that should enclose its median, from one pass with a coarse sketch."""
+    sketches = [F.percentile_approx(finite_or_null(F.col(c)), list(BRACKET), SKETCH_ACCURACY).alias(c) for c in columns]
+    found = df.agg(*sketches).collect()[0]
+    return {c: tuple(values) for c, values in zip(columns, found) if values is not None}
+
+
+def value_histogram(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> DataFrame:
     """(column_name, value, cnt): how often each finite value occurs in each column.
 
-    The per-row unpivot feeds a map-side partial aggregation, so only distinct
-    (column, value) pairs per task cross the shuffle.
+    Values below or above a column's bracket count as minus or plus infinity. The per-row unpivot
+    feeds a map-side partial aggregation, so each task shuffles the distinct values inside the
+    brackets and at most two more per column.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), finite_or_null(F.col(c)).alias("value")) for c in columns])
-    )
+
+    def value(c: str) -> F.Column:
+        v = finite_or_null(F.col(c))
+        if c not in brackets:
+            return v
+        low, high = brackets[c]
+        return F.when(v < low, float("-inf")).when(v > high, float("inf")).otherwise(v)
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in columns]))
     return (
         df.select(pairs.alias("kv"))
         .select("kv.column_name", "kv.value")
@@ -42,16 +61,9 @@ def value_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, median, n_values) for every column, over finite non-null values.
-
-    Exact: for an even count the mean of the two middle values. Works from the
-    (column, value) histogram and a distributed running count, so no task ever
-    holds all values of a column. Columns without values get a null median.
-    """
-    spark = df.sparkSession
-    hist = value_histogram(df, columns)
-    scanned = prefix_scan(hist, ["column_name", "value"], sums=["cnt"])
+def _middle_values(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float, int]]:
+    """For each column with values: its two middle values (equal for an odd count) and its count."""
+    scanned = prefix_scan(value_histogram(df, columns, brackets), ["column_name", "value"], sums=["cnt"])
     stats = scanned.groupBy("column_name").agg(
         F.min("cnt_before").alias("col_start"), F.sum("cnt").alias("n_values")
     )
@@ -78,16 +90,23 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.first("n_values").alias("n_values"),
         )
     )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
-    return (
-        names.join(middle, "column_name", "left")
-        .orderBy("_pos")
-        .select(
-            "column_name",
-            ((F.col("v1") + F.col("v2")) / 2).alias("median"),
-            F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
-        )
-    )
+    return {r["column_name"]: (r["v1"], r["v2"], int(r["n_values"])) for r in middle.collect()}
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, median, n_values) for every column, over finite non-null values.
+
+    Exact: for an even count the mean of the two middle values. A coarse sketch encloses each median,
+    then a histogram of the values in between and a distributed running count find it, so neither a
+    task nor a shuffle holds all values of a column. A column whose median lies outside its bracket
+    is counted again without one. Columns without values get a null median.
+    """
+    middle = _middle_values(df, columns, median_brackets(df, columns))
+    missed = [c for c, (v1, v2, _) in middle.items() if math.isinf(v1) or math.isinf(v2)]
+    if missed:
+        middle |= _middle_values(df, missed, {})
+    rows = [(c, (middle[c][0] + middle[c][1]) / 2, middle[c][2]) if c in middle else (c, None, 0) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column_name string, median double, n_values bigint")
 
 
 def collect_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

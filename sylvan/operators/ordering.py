@@ -16,6 +16,7 @@ task. These helpers keep the work spread out instead:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,26 @@ def with_positions(
     )
 
 
+def mark_leading(df: DataFrame, order_cols: Sequence[str], rows: int, column: str, positions: DataFrame | None = None) -> DataFrame:
+    """Add a boolean ``column``: true for exactly the first ``rows`` rows in the order of ``order_cols``.
+
+    Only the order columns are sorted; the other columns stay where they are. Of rows that tie at the
+    cut, as many as needed are marked, so ``order_cols`` should identify rows up to copies.
+    ``positions`` may give ``with_positions`` of the order columns if the caller has it.
+    """
+    if positions is None:
+        positions = with_positions(df.select(*order_cols), order_cols)
+    cut = positions.where(F.col("position") == rows).select(*(F.col(c).cast("string") for c in order_cols)).collect()
+    if not cut:
+        return df.withColumn(column, F.lit(True))
+    at = {c: F.lit(text).cast(df.schema[c].dataType) for c, text in zip(order_cols, cut[0])}
+    tied = reduce(Column.__and__, (F.col(c).eqNullSafe(v) for c, v in at.items()))
+    before = F.struct(*order_cols) < F.struct(*(v.alias(c) for c, v in at.items()))
+    wanted = positions.where(tied & (F.col("position") < rows)).count()
+    ties = with_positions(df.where(tied), order_cols, "_tie").withColumn(column, F.col("_tie") < wanted).drop("_tie")
+    return df.where(~tied).withColumn(column, before).unionByName(ties)
+
+
 def prefix_scan(
     df: DataFrame,
     order_cols: Sequence,

@@ -25,7 +25,7 @@ def source_size(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_SIZE_SQL = "SELECT file_name, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes FROM landed_lines GROUP BY file_name"
 
 
-def _write_load(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFrame, output_path: str | None) -> DataFrame:
+def write_load(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFrame, output_path: str | None) -> DataFrame:
     """Write valid rows and the quarantine as parquet tables; return the valid table read back."""
     base = output_path or work_path(spark, name)
     valid.write.mode("errorifexists").parquet(f"{base}/valid")
@@ -38,7 +38,7 @@ def census_csv_load(spark: SparkSession, data_dir: str, output_path: str | None
     """Typed census rows from the landed census files; bad lines go to a quarantine table."""
     lines = landed.files_under(read_table(spark, data_dir, LANDED_LINES), CENSUS_PREFIX)
     valid, quarantine = landed.parse_census_lines(lines)
-    return _write_load(spark, "census_csv_load", valid, quarantine, output_path)
+    return write_load(spark, "census_csv_load", valid, quarantine, output_path)
 
 
 def census_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,16 @@ CENSUS_CSV_LOAD_SQL = _CENSUS_PARSE_CTE + "SELECT file_name, line_no, " + ", ".j
 def flows_csv_load(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed flow features from landed flow extracts; addresses, rates and Label dropped unchecked.
 
-    Column roles are recorded in the log: Attack is the target, all other kept columns numeric.
+    The role of each column is stored beside the rows, as the table ``roles``: Attack is the target,
+    all other kept columns are numeric.
     """
     lines = landed.files_under(read_table(spark, data_dir, LANDED_LINES), FLOWS_PREFIX)
     valid, quarantine, numeric = landed.parse_flow_lines(lines)
-    log.info("flows_csv_load roles: target=%s numeric=%s", landed.FLOW_TARGET, numeric)
-    return _write_load(spark, "flows_csv_load", valid, quarantine, output_path)
+    base = output_path or work_path(spark, "flows_csv_load")
+    loaded = write_load(spark, "flows_csv_load", valid, quarantine, base)
+    roles = [(c, "numeric") for c in numeric] + [(landed.FLOW_TARGET, "target")]
+    spark.createDataFrame(roles, "column_name string, role string").write.parquet(f"{base}/roles")
+    return loaded
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

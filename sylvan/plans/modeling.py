@@ -104,12 +104,14 @@ def cv_parallelism(spark: SparkSession, settings: int) -> int:
     return max(1, min(settings, default_parallelism(spark)))
 
 
-def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None) -> trees.TuneResult:
+def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None, max_bins: int = trees.MAX_BINS) -> trees.TuneResult:
     """Grid search on the training rows: one deep fit per (fold, node size), depths by cutting it."""
     fits = 5 * len(trees.GRID_MIN_INSTANCES)
     scratch = work_path(spark, "tuning")
     try:
-        return trees.tune_tree_by_depth_cuts(prepared.train, scratch, parallelism=parallelism or cv_parallelism(spark, fits))
+        return trees.tune_tree_by_depth_cuts(
+            prepared.train, scratch, parallelism=parallelism or cv_parallelism(spark, fits), max_bins=max_bins
+        )
     finally:
         # The fold models were saved there only to read their node tables.
         remove_own_folder(spark, scratch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sylvan.functions.hashing import SHUFFLE_PREFIX, key_hash
 from sylvan.operators import sampling
-from sylvan.operators.ordering import with_positions
+from sylvan.operators.ordering import mark_leading, with_positions
 from sylvan.session import work_path
 from sylvan.sources.files import rendered_csv_bytes, write_csv
 from sylvan.sources.tables import CENSUS_PEOPLE, FLOW_RECORDS, read_table
@@ -220,10 +220,12 @@ def flows_shuffle_halve(spark: SparkSession, data_dir: str, output_path: str | N
     flows = read_table(spark, data_dir, FLOW_RECORDS)
     n = flows.count()
     keyed = flows.withColumn("_draw", key_hash(SHUFFLE_PREFIX, "flow_id"))
-    kept = with_positions(keyed, ["_draw", "flow_id"]).where(F.col("position") < n // 2)
+    order = ["_draw", "flow_id"]
+    positions = with_positions(keyed.select(*order), order)
     target = output_path or work_path(spark, "flows_shuffled_half")
-    write_csv(kept.orderBy("position").select(*flows.columns), target)
-    return kept.select("position", "flow_id")
+    kept = mark_leading(keyed, order, n // 2, "_kept", positions).where("_kept")
+    write_csv(kept.orderBy(*order).select(*flows.columns), target)
+    return positions.where(F.col("position") < n // 2).select("position", "flow_id")
 
 
 FLOWS_SHUFFLE_HALVE_SQL = f"""

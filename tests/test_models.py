@@ -1,5 +1,6 @@
 """Trees on small planted-rule tables built here, and the census jobs on the smallest data."""
 
+import hashlib
 import math
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sylvan.operators import encoding, trees
 from sylvan.operators.roles import CENSUS_CATEGORICAL
 from sylvan.plans import arrivals, census, modeling
-from sylvan.session import work_path
+from sylvan.session import path_exists, work_path
 from sylvan.sources.landed import parse_census_lines
 from sylvan.sources.tables import read_table
 
@@ -171,3 +172,27 @@ def test_unseen_values_of_new_files(spark, small_dir):
     want = Counter((c, r[c]) for r in new.collect() for c in CENSUS_CATEGORICAL if (c, r[c]) not in known)
     got = {(r["column_name"], r["value"]): r["records"] for r in arrivals.encoder_unseen_values(spark, small_dir).collect()}
     assert got == want and got
+
+
+def test_new_files_are_scored_and_retrained_on(spark, small_dir):
+    path = work_path(spark, "income")
+    census.best_model_refit(spark, small_dir, model_path=path)
+    new, _ = parse_census_lines(read_table(spark, small_dir, "census_arrivals"))
+    records = {(r["file_name"], r["line_no"]): r for r in new.collect()}
+    known = {(c, r[0]) for c in CENSUS_CATEGORICAL for r in read_table(spark, small_dir, "census_people").select(c).distinct().collect()}
+    scored = arrivals.landed_census_scoring(spark, small_dir, model_path=path).collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in scored) == sorted(records)
+    for r in scored:
+        record = records[r["file_name"], r["line_no"]]
+        assert r["unseen_values"] == sum((c, record[c]) not in known for c in CENSUS_CATEGORICAL)
+        assert r["label"] == record["income"].strip().removesuffix(".") and r["prediction"] in (">50K", "<=50K")
+    right = {(r["file_name"], r["line_no"]) for r in scored if r["prediction"] == r["label"]}
+
+    kept_path = work_path(spark, "retrained")
+    saved, retrained = arrivals.census_retrain(spark, small_dir, model_path=path, output_path=kept_path).collect()
+    draw = lambda key: int(hashlib.md5(f"42:{key[0]}:{key[1]}".encode()).hexdigest()[:8], 16) < 0.7 * 2**32
+    held = {key for key in records if not draw(key)}
+    assert (saved["n_test"], saved["n_correct"]) == (len(held), len(held & right))
+    assert retrained["n_test"] == len(held) and retrained["n_train"] == saved["n_train"] + len(records) - len(held)
+    assert retrained["kept"] == (retrained["n_correct"] > saved["n_correct"]) != saved["kept"]
+    assert path_exists(spark, f"{kept_path}/tree") == retrained["kept"]

@@ -1,8 +1,10 @@
 """Edge cases of the building blocks, on small rows built here (including odd rows)."""
 
 import math
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from sylvan.operators import cleaning, encoding, ordering, profile, quality, sampling
 from sylvan.plans.sampling import class_block_folds
@@ -70,6 +72,35 @@ def test_positions_keep_copies_adjacent(spark):
     assert [r["position"] for r in got] == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("rows", [0, 1, 2, 3, 4, 5, 6, 9])
+def test_leading_rows_are_exact_with_copies_at_the_cut(spark, rows):
+    keys = [(3, None), (1, "a"), (1, "a"), (2, "b"), (2, "b"), (2, "b"), (None, "z")]
+    df = spark.createDataFrame(keys, "k int, v string").withColumn("wide", F.lit("x")).repartition(3)
+    got = ordering.mark_leading(df, ["k", "v"], rows, "first").collect()
+    ordered = sorted(((r["k"] or 0, r["v"] or "") for r in got))
+    assert len(got) == len(keys)
+    assert sorted((r["k"] or 0, r["v"] or "") for r in got if r["first"]) == ordered[:rows]
+
+
+def test_exact_medians_match_sorted_values(spark):
+    # Made-up columns: skewed, mostly one value, an even count with a gap, non-finite values, and none at all.
+    rows = [
+        (i * i % 9973, 0 if i % 5 else i, float(i % 2) * 1000, float("nan") if i % 3 == 0 else float("inf") if i % 3 == 1 else float(i), None)
+        for i in range(4000)
+    ]
+    df = spark.createDataFrame(rows, "a long, b int, c double, d double, e double").repartition(5)
+    got = {r["column_name"]: (r["median"], r["n_values"]) for r in cleaning.exact_medians(df, df.columns).collect()}
+    for i, c in enumerate(df.columns):
+        values = [float(r[i]) for r in rows if r[i] is not None and math.isfinite(r[i])]
+        assert got[c] == (statistics.median(values) if values else None, len(values))
+
+
+def test_median_outside_its_bracket_is_found(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i), float(i)) for i in range(101)], "a double, b double")
+    monkeypatch.setattr(cleaning, "median_brackets", lambda *_: {"a": (90.0, 95.0), "b": (40.0, 60.0)})
+    assert cleaning.collect_medians(df, ["a", "b"]) == {"a": 50.0, "b": 50.0}
+
+
 def test_prefix_scan_matches_running_values(spark):
     data = [(i, (i * 37) % 11, (i * 13) % 17) for i in range(200)]
     df = spark.createDataFrame(data, "k int, w int, m long").repartition(5)
