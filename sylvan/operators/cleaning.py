@@ -37,39 +37,34 @@ def median_brackets(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[fl
 
 
 def value_histogram(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> DataFrame:
-    """(column_name, value, cnt): how often each finite value occurs in each column.
+    """(column_no, value, cnt): how often each finite value occurs in each of ``columns``, numbered from 0.
 
     Values below or above a column's bracket count as minus or plus infinity. The per-row unpivot
     feeds a map-side partial aggregation, so each task shuffles the distinct values inside the
-    brackets and at most two more per column.
+    brackets and at most two more per column. Checks follow the unpivot, as one expression per
+    column would make a method too long for the JVM to compile.
     """
-
-    def value(c: str) -> F.Column:
-        v = finite_or_null(F.col(c))
-        if c not in brackets:
-            return v
-        low, high = brackets[c]
-        return F.when(v < low, float("-inf")).when(v > high, float("inf")).otherwise(v)
-
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in columns]))
+    everything = (float("-inf"), float("inf"))
+    low, high = (F.array(*(F.lit(brackets.get(c, everything)[i]) for c in columns))[F.col("column_no")] for i in (0, 1))
+    cells = df.select(F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("column_no", "value"))
+    value = F.when(F.col("value") < low, everything[0]).when(F.col("value") > high, everything[1]).otherwise(F.col("value"))
     return (
-        df.select(pairs.alias("kv"))
-        .select("kv.column_name", "kv.value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        cells.where(finite_or_null(F.col("value")).isNotNull())
+        .select("column_no", value.alias("value"))
+        .groupBy("column_no", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
 
 def _middle_values(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float, int]]:
     """For each column with values: its two middle values (equal for an odd count) and its count."""
-    scanned = prefix_scan(value_histogram(df, columns, brackets), ["column_name", "value"], sums=["cnt"])
-    stats = scanned.groupBy("column_name").agg(
+    scanned = prefix_scan(value_histogram(df, columns, brackets), ["column_no", "value"], sums=["cnt"])
+    stats = scanned.groupBy("column_no").agg(
         F.min("cnt_before").alias("col_start"), F.sum("cnt").alias("n_values")
     )
     # One row per column: bounded by the schema width.
-    located = scanned.join(F.broadcast(stats), "column_name").select(
-        "column_name",
+    located = scanned.join(F.broadcast(stats), "column_no").select(
+        "column_no",
         "value",
         "n_values",
         (F.col("cnt_before") - F.col("col_start")).alias("lo"),
@@ -83,14 +78,14 @@ def _middle_values(df: DataFrame, columns: Sequence[str], brackets: dict[str, tu
 
     middle = (
         located.where(holds(k1) | holds(k2))
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.max(F.when(holds(k1), F.col("value"))).alias("v1"),
             F.max(F.when(holds(k2), F.col("value"))).alias("v2"),
             F.first("n_values").alias("n_values"),
         )
     )
-    return {r["column_name"]: (r["v1"], r["v2"], int(r["n_values"])) for r in middle.collect()}
+    return {columns[r["column_no"]]: (r["v1"], r["v2"], int(r["n_values"])) for r in middle.collect()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
