@@ -28,12 +28,16 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 #: Their content is never text of the page.
-SILENT = frozenset("script style template noscript svg math iframe object canvas select textarea title head".split())
+SILENT = frozenset("script style template noscript svg iframe object canvas select textarea title head annotation annotation-xml".split())
 RAW = frozenset("script style textarea title".split())
+#: All else ends an open head, whose closing tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: They stand inside a line; all other elements bound blocks of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br "
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -73,7 +77,10 @@ def parse(page: str) -> Node:
     position = 0
     while match := TOKEN.search(page, position):
         if match.start() > position:
-            at.children.append(page[position : match.start()])
+            text = page[position : match.start()]
+            if at.tag == "head" and at.parent and text.strip():
+                at = at.parent
+            at.children.append(text)
         position = match.end()
         if not match[2]:
             continue
@@ -87,6 +94,8 @@ def parse(page: str) -> Node:
                 found = found.parent
             at = found.parent or at
             continue
+        if at.tag == "head" and at.parent and tag not in HEAD_TAGS:
+            at = at.parent
         if tag in ("html", "body"):
             continue
         if tag not in INLINE:
@@ -107,6 +116,8 @@ def parse(page: str) -> Node:
         elif tag not in VOID and not match[3].endswith("/"):
             at = node
     if position < len(page):
+        if at.tag == "head" and at.parent and page[position:].strip():
+            at = at.parent
         at.children.append(page[position:])
     return root
 

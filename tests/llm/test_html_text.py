@@ -42,6 +42,17 @@ def test_side_matter_goes(spark, trees):
     assert extracted(spark, trees, pages) == [f"T & t\n{long}\n{TEXT}", f"Title\n{long}", f"A\n{TEXT}"]
 
 
+def test_head_without_its_closing_tag(spark, trees):
+    article = f"<article><h1>A</h1><p>{PROSE}</p></article>"
+    start = "<!DOCTYPE html><html><head><meta charset=utf-8><title>Name</title><style>p {}</style>\n"
+    assert extracted(spark, trees, [f"{start}<body>{article}</body></html>", start + article, f"{start}</head><body>{article}"]) == [f"A\n{TEXT}"] * 3
+
+
+def test_formulas_stay(spark, trees):
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x = 2</annotation></semantics></math>"
+    assert extracted(spark, trees, [f"<article><p>{PROSE}</p><p>{PROSE}So {formula} holds.</p></article>"]) == [f"{TEXT}\n{TEXT} So x=2 holds."]
+
+
 def test_odd_pages(spark, trees):
     deep = "<div>" * 3000 + f"<p>{PROSE}</p>"
     pages = [None, "", " ", "<", "</p></p>", "<script>no end", f"<article><p>{PROSE}</b><b>more &lt;b&gt;<!-- c", f"<article>{f'<p>{PROSE}</p>' * 5000}</article>", deep]
