@@ -26,7 +26,7 @@ from sylvan.llm.components import components, roots
 from sylvan.sources.tables import read_table
 
 WORDS = 5
-ROWS, BANDS = 5, 25  # 2 pairs in 100,000 with a similarity of exactly 0.8 share no band
+ROWS, BANDS = 5, 50  # 2.4 pairs in a billion with a similarity of exactly 0.8 share no band
 STEP = 25  # MinHash values compared at a time
 BLOCK = 512  # classes of a band's bucket that are compared in one piece
 BLOCK_SHINGLES = 2_000_000
@@ -262,7 +262,7 @@ def _verified(docs: DataFrame, chosen: DataFrame, threshold: float) -> DataFrame
     return _in_blocks(found.join(blocks, "cluster"), "cluster", "blocks").mapInArrow(run, "a long, b long, links long")
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``threshold`` or more between their word 5-grams.
 
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` that links reach), ``n_links`` (other

@@ -51,8 +51,14 @@ def test_empty_table_and_null_ids(docs_of, prose):
 
 
 def test_pruning_keeps_pairs_at_the_threshold():
-    least = jaccard_join.least_matches(0.8, 1e-6)
+    n = jaccard_join.ROWS * jaccard_join.BANDS
+    least = jaccard_join.least_matches(0.8, 1e-9)
     rng = np.random.default_rng(0)
-    equal = rng.random((200_000, 125)) < 0.8
+    equal = rng.random((200_000, n), dtype=np.float32) < 0.8
     kept = np.all([equal[:, : (k + 1) * 25].sum(axis=1) >= m for k, m in enumerate(least)], axis=0)
-    assert kept.mean() > 0.9999 and least[-1] > 70
+    assert kept.all() and least[-1] > 0.56 * n
+
+
+def test_pairs_at_the_threshold_share_a_band():
+    """Of a hundred million such pairs, less than one is expected to have no band in common."""
+    assert (1 - 0.8**jaccard_join.ROWS) ** jaccard_join.BANDS < 1e-8
