@@ -29,3 +29,8 @@ def is_missing(c: Column, data_type: DataType) -> Column:
     if is_floating(data_type):
         return c.isNull() | F.isnan(c)
     return c.isNull()
+
+
+def micros(c) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone rules applied)."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")

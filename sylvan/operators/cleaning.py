@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.numeric import finite_or_null, is_floating
-from sylvan.operators.ordering import prefix_scan
-
-# Ranks between which medians are looked for, and the sketch's accuracy: ranks are off by 1/100 at most.
-BRACKET = (0.45, 0.55)
-SKETCH_ACCURACY = 100
+from sylvan.operators.binning import MOST_BINS, bin_starts, heavy_ranges
+from sylvan.operators.ranges import Range, range_counts, ranges_at
 
 
 def cast_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,81 +25,48 @@ def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def median_brackets(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Two finite values of each column that should enclose its median, from one pass with a coarse sketch."""
-    sketches = [F.percentile_approx(finite_or_null(F.col(c)), list(BRACKET), SKETCH_ACCURACY).alias(c) for c in columns]
-    found = df.agg(*sketches).collect()[0]
-    return {c: tuple(values) for c, values in zip(columns, found) if values is not None}
+def finite_ranges(df: DataFrame, columns: Sequence[str], wanted: Callable[[str, list[Range]], Sequence[int]]) -> dict[str, list[Range]]:
+    """The finite values of ``columns``, as doubles, counted in ranges; ``wanted`` as in ``range_counts``.
 
+    Checks follow the unpivot, as one expression per column would make a method too long for the JVM to compile.
+    """
 
-def value_histogram(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> DataFrame:
-    """(column_no, value, cnt): how often each finite value occurs in each of ``columns``, numbered from 0.
+    def cells(parts: Sequence[str]) -> DataFrame:
+        names = F.array(*(F.lit(c) for c in parts))
+        values = df.select(F.posexplode(F.array(*(F.col(c).cast("double") for c in parts))).alias("_at", "value"))
+        return values.where(finite_or_null(F.col("value")).isNotNull()).select(names[F.col("_at")].alias("part"), "value")
 
-    Values below or above a column's bracket count as minus or plus infinity. The per-row unpivot
-    feeds a map-side partial aggregation, so each task shuffles the distinct values inside the
-    brackets and at most two more per column. Checks follow the unpivot, as one expression per
-    column would make a method too long for the JVM to compile.
-    """
-    everything = (float("-inf"), float("inf"))
-    low, high = (F.array(*(F.lit(brackets.get(c, everything)[i]) for c in columns))[F.col("column_no")] for i in (0, 1))
-    cells = df.select(F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("column_no", "value"))
-    value = F.when(F.col("value") < low, everything[0]).when(F.col("value") > high, everything[1]).otherwise(F.col("value"))
-    return (
-        cells.where(finite_or_null(F.col("value")).isNotNull())
-        .select("column_no", value.alias("value"))
-        .groupBy("column_no", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    return range_counts(cells, columns, wanted) if columns else {}
 
 
-def _middle_values(df: DataFrame, columns: Sequence[str], brackets: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float, int]]:
-    """For each column with values: its two middle values (equal for an odd count) and its count."""
-    scanned = prefix_scan(value_histogram(df, columns, brackets), ["column_no", "value"], sums=["cnt"])
-    stats = scanned.groupBy("column_no").agg(
-        F.min("cnt_before").alias("col_start"), F.sum("cnt").alias("n_values")
-    )
-    # One row per column: bounded by the schema width.
-    located = scanned.join(F.broadcast(stats), "column_no").select(
-        "column_no",
-        "value",
-        "n_values",
-        (F.col("cnt_before") - F.col("col_start")).alias("lo"),
-        (F.col("cnt_before") - F.col("col_start") + F.col("cnt")).alias("hi"),
-    )
-    k1 = F.floor((F.col("n_values") - 1) / 2)
-    k2 = F.floor(F.col("n_values") / 2)
-
-    def holds(k):
-        return (F.col("lo") <= k) & (F.col("hi") > k)
-
-    middle = (
-        located.where(holds(k1) | holds(k2))
-        .groupBy("column_no")
-        .agg(
-            F.max(F.when(holds(k1), F.col("value"))).alias("v1"),
-            F.max(F.when(holds(k2), F.col("value"))).alias("v2"),
-            F.first("n_values").alias("n_values"),
-        )
-    )
-    return {columns[r["column_no"]]: (r["v1"], r["v2"], int(r["n_values"])) for r in middle.collect()}
+def _middles(ranges: Sequence[Range]) -> list[int]:
+    """The ranges that hold the middle value, or the two middle ones of an even count."""
+    n = sum(r.count for r in ranges)
+    return [at for at, _ in ranges_at(ranges, [(n - 1) // 2, n // 2])] if n else []
+
+
+def _median(ranges: Sequence[Range]) -> float | None:
+    middle = _middles(ranges)
+    return (ranges[middle[0]].least + ranges[middle[1]].least) / 2 if middle else None
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, median, n_values) for every column, over finite non-null values.
 
-    Exact: for an even count the mean of the two middle values. A coarse sketch encloses each median,
-    then a histogram of the values in between and a distributed running count find it, so neither a
-    task nor a shuffle holds all values of a column. A column whose median lies outside its bracket
-    is counted again without one. Columns without values get a null median.
+    Exact: for an even count the mean of the two middle values. Only counts are shuffled, at most a
+    fixed number for each task, however many rows there are. Columns without values get a null median.
     """
-    middle = _middle_values(df, columns, median_brackets(df, columns))
-    missed = [c for c, (v1, v2, _) in middle.items() if math.isinf(v1) or math.isinf(v2)]
-    if missed:
-        middle |= _middle_values(df, missed, {})
-    rows = [(c, (middle[c][0] + middle[c][1]) / 2, middle[c][2]) if c in middle else (c, None, 0) for c in columns]
+    found = finite_ranges(df, columns, lambda _, ranges: _middles(ranges))
+    rows = [(c, _median(found[c]), sum(r.count for r in found[c])) for c in columns]
     return df.sparkSession.createDataFrame(rows, "column_name string, median double, n_values bigint")
 
 
+def medians_and_bins(df: DataFrame, columns: Sequence[str], most: int = MOST_BINS) -> tuple[dict[str, float | None], dict[str, list[float]]]:
+    """The exact median of every column, and where its bins start, from one set of counts."""
+    found = finite_ranges(df, columns, lambda _, ranges: [*_middles(ranges), *heavy_ranges(ranges, most)])
+    return {c: _median(found[c]) for c in columns}, {c: bin_starts(found[c], most) for c in columns}
+
+
 def collect_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact medians as a small dict, one entry per column (for fill literals)."""
     return {r["column_name"]: r["median"] for r in exact_medians(df, columns).collect()}

@@ -1,6 +1,6 @@
 """Category encodings and the fitted feature encoder used by the trees.
 
-The encoder is a Spark ML ``PipelineModel`` of three stages, so it can be saved,
+The encoder is a Spark ML ``PipelineModel``, so it can be saved,
 loaded and applied to any table with the same columns:
 
 1. a ``SQLTransformer`` that derives the label text and fills numeric features
@@ -8,7 +8,8 @@ loaded and applied to any table with the same columns:
 2. a ``StringIndexerModel`` ranking categories by frequency, most frequent
    first, ties in byte order, with nominal metadata so the tree splits them as
    categories rather than numbers;
-3. a ``VectorAssembler`` packing the indexed categories then the numerics.
+3. for trees, a ``Bucketizer`` that puts numerics into bins chosen at fit time;
+4. a ``VectorAssembler`` packing the indexed categories then the numerics.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sylvan.operators.binning import bin_stages
+
 LABEL_TEXT = "label_text"
 LABEL_INDEX = "label_index"
 FEATURES = "features"
@@ -71,6 +74,10 @@ def indexed_name(c: str) -> str:
     return f"{c}_indexed"
 
 
+def binned_name(c: str) -> str:
+    return f"{c}__bin"
+
+
 def fill_stage(
     numeric: Sequence[str],
     fills: dict[str, float | None],
@@ -82,7 +89,7 @@ def fill_stage(
     for c in numeric:
         v = f"CAST({_q(c)} AS DOUBLE)"
         if non_finite_to_null:
-            v = f"CASE WHEN isnan({v}) OR abs({v}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE {v} END"
+            v = f"CASE WHEN abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END"  # NaN sorts above infinity
         exprs.append(f"coalesce({v}, {_sql_literal(fills.get(c))}) AS {_q(filled_name(c))}")
     if label_sql is not None:
         exprs.append(f"{label_sql} AS {LABEL_TEXT}")
@@ -97,8 +104,11 @@ def fit_encoder(
     label_sql: str | None,
     non_finite_to_null: bool = False,
     handle_invalid: str = "error",
+    bins: dict[str, list[float]] | None = None,
 ) -> PipelineModel:
-    """Fit the three-stage encoder on ``df`` (category counts are one distributed pass).
+    """Fit the encoder on ``df`` (category counts are one distributed pass).
+
+    With ``bins``, which say where each numeric column's bins start, numerics become bin numbers.
 
     ``handle_invalid`` is for the features only. On the label, a spare index for unseen values would add
     a class that no row has and change how a tree splits, so such labels fail; ``without_label`` gives
@@ -120,9 +130,11 @@ def fit_encoder(
         stages.append(
             StringIndexer(inputCol=LABEL_TEXT, outputCol=LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="error").fit(filled)
         )
+    if bins and numeric:
+        stages += bin_stages([filled_name(c) for c in numeric], [binned_name(c) for c in numeric], [bins[c] for c in numeric])
     stages.append(
         VectorAssembler(
-            inputCols=[indexed_name(c) for c in categorical] + [filled_name(c) for c in numeric],
+            inputCols=[indexed_name(c) for c in categorical] + [(binned_name if bins else filled_name)(c) for c in numeric],
             outputCol=FEATURES,
             handleInvalid="error",
         )
@@ -145,6 +157,12 @@ def label_names(encoder: PipelineModel) -> list[str]:
     raise ValueError("encoder has no label indexer")
 
 
+def widest_category(encoder: PipelineModel) -> int:
+    """The most values that an indexed feature can take, the spare one for unseen values included; 0 without any."""
+    indexers = [s for s in encoder.stages if isinstance(s, StringIndexerModel) and s.isSet("outputCols")]
+    return max((len(labels) + 1 for s in indexers for labels in s.labelsArray), default=0)
+
+
 def index_to_label(index_col: str, labels: Sequence[str]) -> F.Column:
     """Map a label index back to its text with a literal array of the (few) class names."""
     return F.try_element_at(F.array(*[F.lit(x) for x in labels]), F.col(index_col).cast("int") + 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions.labels import INCOME_LABELS, normalise_income, strip_white
+from sylvan.functions.numeric import micros
 from sylvan.operators.ordering import prefix_scan
 
 
@@ -72,11 +73,6 @@ def income_label_normalise(df: DataFrame, column: str = "income") -> DataFrame:
     )
 
 
-def micros(c) -> F.Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone rules applied)."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
-
-
 def late_flows(flows: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
     """Flows that started over ``threshold_seconds`` before the latest start already exported.
 

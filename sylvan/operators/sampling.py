@@ -89,28 +89,3 @@ def grow(df: DataFrame, k_from: int, k_to: int, replica_col: str = "replica") ->
     if not (0 <= int(k_from) < int(k_to)):
         raise ValueError(f"scale factors must increase: {k_from} -> {k_to}")
     return df.withColumn(replica_col, F.explode(F.sequence(F.lit(int(k_from)), F.lit(int(k_to) - 1))))
-
-
-# Rows per partition for model inputs: a few hundred MB of encoded rows.
-ROWS_PER_PARTITION = 1_000_000
-# Fewest partitions of a model input. Each partition ships one statistics
-# array per tree node per level, so small tables train faster in few
-# partitions; large tables get one partition per ROWS_PER_PARTITION rows.
-MIN_MODEL_PARTITIONS = 4
-
-
-def model_partitions(rows: int) -> int:
-    """Partition count of a model input, a function of its row count alone."""
-    return max(MIN_MODEL_PARTITIONS, -(-int(rows) // ROWS_PER_PARTITION))
-
-
-def model_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """Lay out a model input identically on any cluster: hashed on the key into
-    ``model_partitions(rows)`` partitions, sorted by the key within each.
-
-    Spark's trees draw a per-partition sample to place split thresholds, so
-    the thresholds, and with them the fitted trees, depend on which rows share
-    a partition and in what order. A layout fixed by the key and the row count
-    makes every fit repeatable regardless of cluster size or input files.
-    """
-    return df.repartition(model_partitions(rows), key).sortWithinPartitions(key)

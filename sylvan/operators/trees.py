@@ -7,26 +7,31 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.operators.admission import MemoryGate, free_cache_bytes
 from sylvan.operators.encoding import FEATURES, LABEL_INDEX
 from sylvan.operators.ordering import prefix_scan, with_positions
 
-# Tuning grid, bins and seed of the tuned entropy tree.
+# Tuning grid and seed of the tuned entropy tree.
 GRID_DEPTHS = (5, 10, 15, 20)
 GRID_MIN_INSTANCES = (100, 250, 500)
-MAX_BINS = 70
+# The most values a feature may have. Numeric features come in fewer bins (see ``binning``), so this is for
+# categories. Spark looks for thresholds in at least the square of it in rows, which no bin escapes.
+MAX_BINS = 256
 MOST_BROADCAST_NODES = 500_000
 SEED = 42
 FOLD = "fold"
 # Memory for split statistics per pass: more nodes are split per pass over the
 # data, so deep trees need fewer passes.
 MAX_MEMORY_MB = 512
+# What a fit caches for each row beside 4 bytes a feature: class, weight and object headers.
+CACHED_ROW_BYTES = 100
 
 
 def entropy_tree(
@@ -54,7 +59,7 @@ def gini_tree(features: str = FEATURES, label: str = LABEL_INDEX, seed: int = SE
     """Untuned baseline: Gini impurity, depth up to 30 (Spark's limit), one row per node."""
     return DecisionTreeClassifier(
         featuresCol=features, labelCol=label, impurity="gini", maxDepth=30, minInstancesPerNode=1, seed=seed,
-        maxMemoryInMB=MAX_MEMORY_MB,
+        maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB,
     )
 
 
@@ -112,8 +117,18 @@ def tune_tree(
     return TuneResult(scores, d, m, s, cv_model.bestModel, seconds)
 
 
-def score(model: Model, df: DataFrame) -> DataFrame:
-    return model.transform(df)
+def cached_bytes(rows: int, features: int) -> int:
+    """What one fit on so many rows keeps in memory."""
+    return rows * (4 * features + CACHED_ROW_BYTES)
+
+
+def fold_gate(train: DataFrame, fold_col: str, memory_bytes: int | None) -> tuple[MemoryGate, dict[int, int]]:
+    """A gate over ``memory_bytes``, by default the executors' free memory, and what the fit without each fold asks of it."""
+    rows = {r[fold_col]: r["count"] for r in train.groupBy(fold_col).count().collect()}
+    first = train.select(FEATURES).first()
+    width = len(first[0]) if first else 0
+    gate = MemoryGate(memory_bytes or free_cache_bytes(train.sparkSession))
+    return gate, {fold: cached_bytes(sum(rows.values()) - n, width) for fold, n in rows.items()}
 
 
 def count_correct(scored: DataFrame, label: str = LABEL_INDEX) -> tuple[int, int]:
@@ -269,6 +284,31 @@ def leaf_predictions_by_depth(nodes: list, depths: Sequence[int]) -> list[tuple[
     return out
 
 
+def tune_settings(
+    train: DataFrame, settings: Sequence[Estimator], fold_col: str = FOLD, parallelism: int = 4, label: str = LABEL_INDEX,
+    memory_bytes: int | None = None,
+) -> tuple[list[float], int, Model]:
+    """Mean fold accuracy of every setting of any classifier, the first best one's index, and that one refit on all rows.
+
+    Each setting is a classifier ready to be fitted. Fits run at once as in ``tune_tree_by_depth_cuts``.
+    """
+    gate, sizes = fold_gate(train, fold_col, memory_bytes)
+
+    def one(job: tuple[int, int]) -> float:
+        setting, fold = job
+        with gate.holding(sizes[fold]):
+            model = settings[setting].fit(train.where(F.col(fold_col) != fold))
+        rows, correct = count_correct(model.transform(train.where(F.col(fold_col) == fold)), label)
+        return correct / rows
+
+    jobs = [(i, fold) for i in range(len(settings)) for fold in sorted(sizes)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        accuracies = list(pool.map(one, jobs))
+    scores = [sum(accuracies[i * len(sizes) : (i + 1) * len(sizes)]) / max(1, len(sizes)) for i in range(len(settings))]
+    best = scores.index(max(scores))
+    return scores, best, settings[best].fit(train)
+
+
 def tune_tree_by_depth_cuts(
     train: DataFrame,
     work_dir: str,
@@ -280,9 +320,13 @@ def tune_tree_by_depth_cuts(
     max_bins: int = MAX_BINS,
     seed: int = SEED,
     label: str = LABEL_INDEX,
+    memory_bytes: int | None = None,
 ) -> TuneResult:
     """The same grid search as ``tune_tree`` with one fit per (fold, node size) instead of one per setting.
 
+    At most ``parallelism`` fits run at once, and only as many as have room for their cached rows in
+    ``memory_bytes``, by default what the executors have free.
+
     For each fold and node size only the deepest tree is fitted; every row of
     the held-out fold gets its leaf from Spark ML's ``leafCol``, and a small
     (leaf, depth) -> prediction table, bounded by the tree's size, yields the
@@ -294,8 +338,11 @@ def tune_tree_by_depth_cuts(
     start = time.perf_counter()
     correct: dict[tuple[int, int], list[float]] = {(d, m): [] for d in depths for m in min_instances}
 
+    gate, sizes = fold_gate(train, fold_col, memory_bytes)
+
     def one(fold: int, m: int, fit_part: DataFrame, held: DataFrame) -> dict[int, float]:
-        model = entropy_tree(deepest, m, max_bins, seed, label=label).fit(fit_part)
+        with gate.holding(sizes.get(fold, 0)):
+            model = entropy_tree(deepest, m, max_bins, seed, label=label).fit(fit_part)
         nodes = saved_nodes(spark, model, f"{work_dir}/fold{fold}-min{m}")
         table = spark.createDataFrame(leaf_predictions_by_depth(nodes, depths), "_leaf int, _depth int, _pred double")
         leaves = model.setLeafCol("_leaf_d").setPredictionCol("_unused").transform(held).select(

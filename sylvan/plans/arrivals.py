@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.functions.labels import normalise_income
-from sylvan.operators import encoding, trees
+from sylvan.operators import encoding
 from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_NUMERIC, CENSUS_ROLES, CENSUS_TARGET
 from sylvan.operators.sampling import is_train
 from sylvan.plans import census, modeling
@@ -96,9 +95,7 @@ def census_retrain(spark: SparkSession, data_dir: str, model_path: str | None =
     learned = old.select(*columns).where(is_train("record"))
     prepared = modeling.prepare_table(learned.unionByName(new.where(is_train("record"))), replace(CENSUS_ROLES, key="record"), INCOME_LABEL_SQL)
     try:
-        # New spellings add categories; each, and the spare one, needs a bin.
-        most = max(Counter(c for c, _ in known_categories(prepared.encoder)).values()) + 1
-        retrained = modeling.tune(prepared, spark, max_bins=max(trees.MAX_BINS, most)).model
+        retrained = modeling.tune(prepared, spark).model
         held_out = new.where(~is_train("record"))
         results = []
         for name, n_train, used, model in (

@@ -9,18 +9,19 @@ copies of a row always land on the same side and in the same fold.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import encoding, trees
-from sylvan.operators.cleaning import collect_medians
+from sylvan.operators.cleaning import medians_and_bins
 from sylvan.operators.roles import CENSUS_ROLES, RoleSpec, flow_roles
-from sylvan.operators.sampling import fold_of, is_train, model_layout
+from sylvan.operators.sampling import NUM_FOLDS, fold_of, is_train
 from sylvan.plans.encoding import INCOME_LABEL_SQL
 from sylvan.session import default_parallelism, remove_own_folder, work_path
 from sylvan.sources.traces import TRACE_SCHEMA, TraceStore
@@ -51,6 +52,20 @@ class Prepared:
         self.cached.clear()
 
 
+#: A task gets at least so many encoded rows, as each sends statistics for every tree node, and at most so many.
+TASK_ROWS = (40_000, 1_000_000)
+
+
+def spread_out(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df``, of which ``rows`` will be trained on, dealt over more partitions if it has too few to use the cores or memory well.
+
+    Trees on binned features do not depend on the layout, so tables that are spread out stay as they are.
+    """
+    rows = df.count() if rows is None else rows
+    least = max(1, min(default_parallelism(df.sparkSession), -(-rows // TASK_ROWS[0])), -(-rows // TASK_ROWS[1]))
+    return df.repartition(least) if df.rdd.getNumPartitions() < least else df
+
+
 def _finish(key: str, encoder: PipelineModel, table: DataFrame, feature_names: list[str], extra: Sequence[str] = ()) -> Prepared:
     encoded = encoder.transform(table).select(
         key,
@@ -61,30 +76,29 @@ def _finish(key: str, encoder: PipelineModel, table: DataFrame, feature_names: l
         is_train(key).alias("is_train"),
         fold_of(key).alias(trees.FOLD),
     )
-    spark = table.sparkSession
-    rows = table.count()
-    encoded = model_layout(encoded, key, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     encoded.count()
     return Prepared(key, encoder, encoded, feature_names, encoding.label_names(encoder), [encoded])
 
 
 def fit_encoder(table: DataFrame, roles: RoleSpec, label_sql: str | None = None) -> PipelineModel:
-    """The encoder for the columns that ``roles`` declares, with category ranks and medians of ``table``.
+    """The encoder for the columns that ``roles`` declares, with category ranks, medians and bins of ``table``.
 
     The class is the target column as stored, or what ``label_sql`` makes of it. A numeric column
     without any finite value becomes 0 everywhere, so that no tree splits on it.
     """
     roles.validate(table)
-    medians = collect_medians(table, roles.numeric) if roles.numeric else {}
+    medians, bins = medians_and_bins(table, roles.numeric)
     fills = {c: 0.0 if m is None else m for c, m in medians.items()}
     label = label_sql or f"CAST(`{roles.target}` AS STRING)"
-    return encoding.fit_encoder(table, roles.categorical, roles.numeric, fills, label, non_finite_to_null=True, handle_invalid="keep")
+    return encoding.fit_encoder(table, roles.categorical, roles.numeric, fills, label, non_finite_to_null=True, handle_invalid="keep", bins=bins)
 
 
 def prepare_table(
     table: DataFrame, roles: RoleSpec, label_sql: str | None = None, extra: Sequence[str] = (), encoder: PipelineModel | None = None
 ) -> Prepared:
     """Any labelled table encoded, split and folded by its key; a given ``encoder`` is applied as it is."""
+    table = spread_out(table)
     encoder = encoder or fit_encoder(table, roles, label_sql)
     return _finish(roles.key, encoder, table, [*roles.categorical, *roles.numeric], extra)
 
@@ -104,9 +118,10 @@ def cv_parallelism(spark: SparkSession, settings: int) -> int:
     return max(1, min(settings, default_parallelism(spark)))
 
 
-def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None, max_bins: int = trees.MAX_BINS) -> trees.TuneResult:
+def tune(prepared: Prepared, spark: SparkSession, parallelism: int | None = None) -> trees.TuneResult:
     """Grid search on the training rows: one deep fit per (fold, node size), depths by cutting it."""
-    fits = 5 * len(trees.GRID_MIN_INSTANCES)
+    max_bins = max(trees.MAX_BINS, encoding.widest_category(prepared.encoder))
+    fits = NUM_FOLDS * len(trees.GRID_MIN_INSTANCES)
     scratch = work_path(spark, "tuning")
     try:
         return trees.tune_tree_by_depth_cuts(
@@ -158,6 +173,12 @@ STEP_SCHEMA = (
 )
 
 
+def append_trace(spark: SparkSession, store: TraceStore, run_id: str, *step) -> None:
+    """Append one trace record with the time of writing; durable before returning."""
+    recorded_at = spark.sql("SELECT localtimestamp() AS t").collect()[0]["t"]
+    store.append(spark.createDataFrame([(run_id, *step, recorded_at)], TRACE_SCHEMA))
+
+
 def record_step(
     spark: SparkSession,
     store: TraceStore,
@@ -170,11 +191,60 @@ def record_step(
     ev: Evaluation,
 ) -> tuple:
     """Append one step's trace record to ``store`` (durable before returning) and return the step row."""
-    recorded_at = spark.sql("SELECT localtimestamp() AS t").collect()[0]["t"]
-    row = (run_id, step, scale_factor, nodes, size_bytes, row_count, ev.accuracy, ev.tuned.training_time_seconds,
-           ev.evaluation_time_seconds, recorded_at)
-    store.append(spark.createDataFrame([row], TRACE_SCHEMA))
-    return (step, scale_factor, nodes, size_bytes, row_count, ev.accuracy, ev.tuned.training_time_seconds, ev.evaluation_time_seconds)
+    row = (step, scale_factor, nodes, size_bytes, row_count, ev.accuracy, ev.tuned.training_time_seconds, ev.evaluation_time_seconds)
+    append_trace(spark, store, run_id, *row)
+    return row
+
+
+@dataclass
+class Learner:
+    """A classifier to try with each of ``settings``: Spark ML estimators, or any that fit and transform alike.
+
+    They read ``features`` (indexed categories, then bin numbers of numerics) and ``label_index``. A
+    learner without settings is the entropy tree with its grid.
+    """
+
+    name: str
+    settings: Sequence[Estimator] = ()
+
+
+LEARNER_SCHEMA = (
+    "learner string, settings_tried int, n_train bigint, n_test bigint, n_correct bigint, accuracy double, "
+    "training_time_seconds double, evaluation_time_seconds double"
+)
+
+
+def compare_learners(
+    spark: SparkSession, table: DataFrame, roles: RoleSpec, learners: Sequence[Learner], run_id: str, size_bytes: int,
+    trace_path: str | None = None, label_sql: str | None = None,
+) -> DataFrame:
+    """Tune, refit and test every learner on one split of a labelled table, and write a trace record for each.
+
+    The record of a learner has the run id ``run_id``:name. All use the same rows, folds and encoded features, so
+    a learner's accuracy does not depend on the others. Ties go to the setting listed first.
+    """
+    if len({l.name for l in learners}) < len(learners):
+        raise ValueError("two learners have one name")
+    prepared = prepare_table(table, roles, label_sql)
+    try:
+        store = TraceStore(spark, trace_path or work_path(spark, f"{run_id}_trace"))
+        n_train, results = prepared.train.count(), []
+        for learner in learners:
+            start = time.perf_counter()
+            if learner.settings:
+                fits = NUM_FOLDS * len(learner.settings)
+                _, _, model = trees.tune_settings(prepared.train, learner.settings, parallelism=cv_parallelism(spark, fits))
+            else:
+                model = tune(prepared, spark).model
+            seconds = time.perf_counter() - start
+            n_test, n_correct, scoring = trees.timed_accuracy(model, prepared.test)
+            accuracy = n_correct / n_test if n_test else None
+            tried = len(learner.settings) or len(trees.GRID_DEPTHS) * len(trees.GRID_MIN_INSTANCES)
+            append_trace(spark, store, f"{run_id}:{learner.name}", 0, 1, None, size_bytes, prepared.rows.count(), accuracy, seconds, scoring)
+            results.append((learner.name, tried, n_train, n_test, n_correct, accuracy, seconds, scoring))
+        return spark.createDataFrame(results, LEARNER_SCHEMA)
+    finally:
+        prepared.release()
 
 
 def train_table(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sylvan.functions.hashing import SHUFFLE_PREFIX, key_hash
 from sylvan.operators import sampling
 from sylvan.operators.ordering import mark_leading, with_positions
+from sylvan.operators.ranges import in_blocks
 from sylvan.session import work_path
 from sylvan.sources.files import rendered_csv_bytes, write_csv
 from sylvan.sources.tables import CENSUS_PEOPLE, FLOW_RECORDS, read_table
@@ -143,22 +144,8 @@ RANDOM_FOLDS_SQL = (
 
 
 def class_block_folds(df: DataFrame, label: str, order_cols: Sequence[str], folds: int = 5) -> DataFrame:
-    """Stratified folds: each class, in ``order_cols`` order, cut into ``folds`` consecutive blocks.
-
-    Positions come from one distributed ordering by (label, order), which
-    splits a large class across many range partitions. Each class's start and
-    size form a table of one row per class (the label's classes), which is
-    broadcast, so no shuffle is keyed by class and a dominant class never
-    lands in one task.
-    """
-    positioned = with_positions(df, [label, *order_cols], "_gpos")
-    classes = positioned.groupBy(label).agg(F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias("_class_rows"))
-    spark = df.sparkSession
-    class_rows = classes.collect()
-    class_table = spark.createDataFrame(class_rows, classes.schema)
-    joined = positioned.join(F.broadcast(class_table), positioned[label].eqNullSafe(class_table[label])).drop(class_table[label])
-    p = F.col("_gpos") - F.col("_start")
-    return joined.withColumn("fold", F.floor(F.lit(folds) * p / F.col("_class_rows")).cast("int")).drop("_gpos", "_start", "_class_rows")
+    """Stratified folds: each class, in ``order_cols`` order, cut into ``folds`` consecutive blocks of sizes that differ by one at most."""
+    return in_blocks(df, order_cols, lambda n: [-(-k * n // folds) for k in range(1, folds)], "fold", label)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,23 @@
 
 import hashlib
 import math
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from sylvan.operators import encoding, trees
-from sylvan.operators.roles import CENSUS_CATEGORICAL
-from sylvan.plans import arrivals, census, modeling
+from sylvan.operators.admission import MemoryGate
+from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_ROLES, RoleSpec
+from sylvan.plans import arrivals, census, flows, modeling
 from sylvan.session import path_exists, work_path
 from sylvan.sources.landed import parse_census_lines
 from sylvan.sources.tables import read_table
+from sylvan.sources.traces import TraceStore
 
 
 def _entropy(p):
@@ -132,8 +137,6 @@ def test_encoder_applies_to_other_tables(spark, small_dir):
 
 
 def test_flow_feature_importance_is_a_ranking_of_all_features(spark, small_dir):
-    from sylvan.plans import flows
-
     rows = flows.flow_feature_importance(spark, small_dir).collect()
     assert len(rows) == 39
     assert [r["rank"] for r in rows] == list(range(1, 40))
@@ -196,3 +199,94 @@ def test_new_files_are_scored_and_retrained_on(spark, small_dir):
     assert retrained["n_test"] == len(held) and retrained["n_train"] == saved["n_train"] + len(records) - len(held)
     assert retrained["kept"] == (retrained["n_correct"] > saved["n_correct"]) != saved["kept"]
     assert path_exists(spark, f"{kept_path}/tree") == retrained["kept"]
+
+
+def _node_list(spark, table, partitions):
+    prepared = modeling.prepare_table(table.repartition(partitions), CENSUS_ROLES, modeling.INCOME_LABEL_SQL)
+    try:
+        assert prepared.rows.rdd.getNumPartitions() == partitions
+        model = trees.entropy_tree(12, 5).fit(prepared.train)
+        return sorted(map(str, trees.saved_nodes(spark, model, work_path(spark, "layout"))))
+    finally:
+        prepared.release()
+
+
+def test_tree_does_not_depend_on_partitions(spark, medium_dir):
+    table = read_table(spark, medium_dir, "census_people")
+    few, many = (_node_list(spark, table, n) for n in (4, 9))
+    assert few == many and len(few) > 20
+
+
+def test_fits_wait_for_memory():
+    gate, running, most = MemoryGate(100), [], []
+
+    def fit(size):
+        with gate.holding(size):
+            running.append(size)
+            most.append(sum(running))
+            time.sleep(0.01)
+            running.remove(size)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(fit, [40, 30, 60, 20, 50] * 8))
+        assert max(most) <= 100 and len(most) == 40
+        most.clear()
+        list(pool.map(fit, [500, 10, 500]))
+    assert set(most) <= {500, 10} and gate.held == 0
+
+
+def test_grid_search_runs_no_more_fits_than_memory_allows(spark, small_dir, monkeypatch):
+    prepared = modeling.prepare_census(read_table(spark, small_dir, "census_people"))
+    held, gates = [], []
+    holding = MemoryGate.holding
+
+    def watched(gate, size):
+        gates.append(gate)
+        held.append(gate.held)
+        return holding(gate, size)
+
+    monkeypatch.setattr(MemoryGate, "holding", watched)
+    try:
+        one_fit = trees.cached_bytes(prepared.train.count(), 14)
+        grid = dict(depths=(3,), min_instances=(5, 20), parallelism=8, memory_bytes=one_fit)
+        trees.tune_tree_by_depth_cuts(prepared.train, work_path(spark, "gate"), **grid)
+        assert len(held) == 10 and gates[0].total == one_fit and max(held) <= one_fit
+    finally:
+        prepared.release()
+
+
+def test_any_classifier_can_be_trained(spark, small_dir):
+    trace = work_path(spark, "learners")
+    chosen = [
+        modeling.Learner("bayes", [NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=s) for s in (0.5, 1.0)]),
+        modeling.Learner("tree"),
+    ]
+    bayes, tree = census.own_learner_train_evaluate(spark, small_dir, chosen, trace).collect()
+    alone = census.own_learner_train_evaluate(spark, small_dir, chosen[:1]).collect()[0]
+    assert (bayes["learner"], bayes["settings_tried"], tree["settings_tried"]) == ("bayes", 2, 12)
+    assert alone["n_correct"] == bayes["n_correct"] and bayes["n_test"] == tree["n_test"]
+    runs = {r["run_id"]: r["accuracy"] for r in TraceStore(spark, trace).read().collect()}
+    assert runs == {"own_learner:bayes": bayes["accuracy"], "own_learner:tree": tree["accuracy"]}
+
+
+def test_many_categories_can_be_trained_on(spark):
+    """Invented rows whose class follows from one of 300 category values."""
+    rows = [(i, f"c{i % 300}", float(i % 7), "odd" if i % 300 % 2 else "even") for i in range(6000)]
+    table = spark.createDataFrame(rows, "k long, cat string, x double, target string")
+    got = modeling.train_table(spark, table, RoleSpec("k", "target", ("cat",), ("x",)), "many", 1).collect()[0]
+    assert got["accuracy"] > 0.95
+
+
+def test_baseline_jobs_on_flows(spark, small_dir):
+    table = read_table(spark, small_dir, "flow_records").select("flow_id", "exported_at", "Attack").collect()
+    ordered = sorted(table, key=lambda r: (r["exported_at"], r["flow_id"]))
+    cut = int(0.8 * len(table))
+    tree = flows.baseline_tree(spark, small_dir).collect()[0]
+    assert (tree["n_train"], tree["n_test"]) == (cut, len(table) - cut)
+    assert tree["accuracy"] == tree["n_correct"] / tree["n_test"] > 0.5 and tree["nodes"] > 10
+    sizes = Counter()
+    for n in Counter(r["Attack"] for r in ordered[cut:]).values():
+        sizes.update(5 * p // n for p in range(n))
+    folds = flows.cv_score(spark, small_dir).collect()
+    assert {r["fold"]: r["rows"] for r in folds} == sizes
+    assert all(0 <= r["correct"] <= r["rows"] and r["accuracy"] == r["correct"] / r["rows"] for r in folds)

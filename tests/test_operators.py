@@ -95,12 +95,6 @@ def test_exact_medians_match_sorted_values(spark):
         assert got[c] == (statistics.median(values) if values else None, len(values))
 
 
-def test_median_outside_its_bracket_is_found(spark, monkeypatch):
-    df = spark.createDataFrame([(float(i), float(i)) for i in range(101)], "a double, b double")
-    monkeypatch.setattr(cleaning, "median_brackets", lambda *_: {"a": (90.0, 95.0), "b": (40.0, 60.0)})
-    assert cleaning.collect_medians(df, ["a", "b"]) == {"a": 50.0, "b": 50.0}
-
-
 def test_prefix_scan_matches_running_values(spark):
     data = [(i, (i * 37) % 11, (i * 13) % 17) for i in range(200)]
     df = spark.createDataFrame(data, "k int, w int, m long").repartition(5)
