@@ -28,17 +28,35 @@ from sylvan.session import checkpoint_dir, shuffle_partitions
 
 PART = "_range_part"
 _IDX = "_range_idx"
+#: Input bytes that one sorted partition should hold at most.
+RANGE_BYTES = 128 << 20
+#: Spark gives this size or more to inputs that it cannot measure.
+UNKNOWN_BYTES = 1 << 60
 
 
 def _cols(order_cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_cols]
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """About how many bytes ``df`` holds, from the sizes of the files and caches it reads; None if they are unknown."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    # A join's own figure is the product of its sides, so the inputs bound it.
+    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return None if read >= UNKNOWN_BYTES else min(read, int(str(plan.stats().sizeInBytes())))
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions to sort ``df`` in: the session's shuffle partitions, or more if the input would overfill those."""
+    return max(shuffle_partitions(df.sparkSession), -(-(input_bytes(df) or 0) // RANGE_BYTES))
+
+
 def range_sorted(df: DataFrame, order_cols: Sequence, partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order_cols``; checkpointed, with a partition column."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or range_partitions(df)
     cols = _cols(order_cols)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     ranged = ranged.withColumn(PART, F.spark_partition_id())

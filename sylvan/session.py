@@ -65,6 +65,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that hold a completed write, in order."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created with ``work_path`` in the same run.
 
@@ -90,6 +98,7 @@ __all__ = [
     "shuffle_partitions",
     "local_path",
     "path_exists",
+    "finished_writes",
     "remove_own_folder",
     "ensure_exists",
 ]

@@ -32,6 +32,7 @@ FLOW_TARGET = "Attack"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MOST_BROADCAST_BYTES = 64 << 20
+MOST_COLUMNS = 2_000
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
@@ -113,47 +114,43 @@ def parse_census_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def flow_header_layouts(lines: DataFrame) -> list[list[str]]:
-    """Distinct header layouts of the flow files (one small row per layout)."""
-    framed = _with_headers(lines, F.col("line") == "")
-    return [list(r["h"]) for r in framed.select(F.split("_header", ",", -1).alias("h")).distinct().collect()]
+def _numeric_names(headers: DataFrame) -> list[str]:
+    """The numeric columns that flow headers name, in header order: at most ``MOST_COLUMNS``, those of most files."""
+    names = headers.select(F.posexplode("_names").alias("place", "name")).where(~F.col("name").isin(*FLOW_UNCHECKED, FLOW_TARGET))
+    ranked = names.groupBy("name").agg(F.count("*").alias("files"), F.min("place").alias("place"))
+    kept = ranked.orderBy(F.desc("files"), "place", "name").limit(MOST_COLUMNS).collect()
+    return [r["name"] for r in sorted(kept, key=lambda r: (r["place"], r["name"]))]
 
 
 def parse_flow_lines(lines: DataFrame, numeric_columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
     """(valid rows, quarantine, numeric column names) for comma-delimited flow extracts.
 
-    Each file's first line names its columns. The label copy, addresses and
+    Each file's first line names its columns; of columns with one name, the first counts. Lines of a file whose
+    header does not name Attack are set aside as 'bad_header'. The label copy, addresses and
     rates are dropped unchecked; Attack is the target, kept as written; every
     other column is numeric: empty means null, anything else must be a base-10
     integer or the line is quarantined. Empty lines are skipped.
     """
+    framed = _with_headers(lines, F.col("line") == "").withColumn("_names", F.split("_header", ",", -1))
+    header_ok = F.array_contains("_names", FLOW_TARGET)
+    is_header = F.col("line_no") == F.col("_header_no")
     if numeric_columns is None:
-        seen: list[str] = []
-        for layout in flow_header_layouts(lines):
-            for name in layout:
-                if name not in FLOW_UNCHECKED and name != FLOW_TARGET and name not in seen:
-                    seen.append(name)
-        numeric_columns = seen
-    framed = _with_headers(lines, F.col("line") == "")
-    framed = framed.withColumn("_names", F.split("_header", ",", -1)).withColumn("_fields", F.split("line", ",", -1))
-    framed = framed.where(F.col("line_no") != F.col("_header_no"))
+        numeric_columns = _numeric_names(framed.where(is_header & header_ok))
+    framed = framed.where(~is_header).withColumn("_fields", F.split("line", ",", -1))
     count_ok = F.size("_fields") == F.size("_names")
-    cells = F.when(count_ok, F.map_from_arrays("_names", "_fields"))
-    framed = framed.withColumn("_cells", cells)
-    values, checks = {}, []
-    for name in numeric_columns:
-        cell = F.try_element_at(F.col("_cells"), F.lit(name))
+    # A column that the header lacks has place 0 and so no cell.
+    cells = {c: F.get("_fields", F.array_position("_names", F.lit(c)).cast("int") - 1) for c in (*numeric_columns, FLOW_TARGET)}
+    framed = framed.select("*", *(cell.alias(f"_cell{i}") for i, cell in enumerate(cells.values())))
+    values, numbers_ok = {}, F.lit(True)
+    for i, name in enumerate(numeric_columns):
+        cell = F.col(f"_cell{i}")
         parsed = cell.try_cast("bigint")
         values[name] = F.when(cell != "", parsed)
-        checks.append(F.coalesce(cell == "", F.lit(True)) | (cell.rlike(_INTEGER) & parsed.isNotNull()))
-    numbers_ok = F.lit(True)
-    for c in checks:
-        numbers_ok = numbers_ok & c
-    reason = F.when(~count_ok, F.lit("field_count")).when(~numbers_ok, F.lit("bad_number"))
+        numbers_ok &= F.coalesce(cell == "", F.lit(True)) | (cell.rlike(_INTEGER) & parsed.isNotNull())
+    reason = F.when(~header_ok, "bad_header").when(~count_ok, "field_count").when(~numbers_ok, "bad_number")
     checked = framed.withColumn("_reason", reason)
     valid = checked.where(F.col("_reason").isNull()).select(
-        "file_name", "line_no", *[values[n].alias(n) for n in numeric_columns],
-        F.try_element_at(F.col("_cells"), F.lit(FLOW_TARGET)).alias(FLOW_TARGET),
+        "file_name", "line_no", *[values[n].alias(n) for n in numeric_columns], F.col(f"_cell{len(numeric_columns)}").alias(FLOW_TARGET)
     )
     quarantine = checked.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"), "line")
     return valid, quarantine, list(numeric_columns)

@@ -10,7 +10,7 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from sylvan.session import checkpoint_dir, path_exists
+from sylvan.sources.changelog import ChangeLog
 
 log = logging.getLogger("sylvan")
 
@@ -31,6 +31,8 @@ TRACE_SCHEMA = StructType(
 TRACE_COLUMNS = [f.name for f in TRACE_SCHEMA.fields]
 RECORD_KEY = ("run_id", "step", "recorded_at")
 STEP_KEY = ("run_id", "step")
+# Changes to a stored table after which its state is written anew.
+MOST_CHANGES = 20
 
 # One step record inside an older trace file; number_of_nodes only for cluster runs.
 STEP_RECORD_DDL = (
@@ -39,48 +41,36 @@ STEP_RECORD_DDL = (
 )
 
 
+def _once(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(list(RECORD_KEY))
+
+
 class TraceStore:
-    """Trace records stored as parquet partitioned by run_id.
+    """Trace records, each (run_id, step, recorded_at) held once, in a log of changes.
 
-    ``append`` adds only records whose (run_id, step, recorded_at) is not stored
-    yet, so rewriting the same steps, rerunning a job or resuming after a stop
-    leaves the store unchanged. Each append is its own committed write, so a
-    step's record is durable before the next step starts.
+    Rewriting the same steps, rerunning a job or resuming after a stop leaves the store as it was, and
+    several jobs may append at once. A record is durable before ``append`` returns.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        self.log = ChangeLog(spark, path, TRACE_SCHEMA, _once)
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], TRACE_SCHEMA)
-        return self.spark.read.schema(TRACE_SCHEMA).parquet(self.path).select(*TRACE_COLUMNS)
+        return self.log.read()
 
     def append(self, records: DataFrame) -> int:
         """Store records not seen before; returns how many were added."""
         shaped = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRACE_SCHEMA.fields])
-        fresh = shaped.dropDuplicates(list(RECORD_KEY))
-        if self.exists():
-            stored = self.read().select(*RECORD_KEY)
-            fresh = fresh.join(stored, [fresh[k].eqNullSafe(stored[k]) for k in RECORD_KEY], "left_anti")
-        fresh = fresh.cache()
+        stored = self.read().select(*RECORD_KEY)
+        fresh = _once(shaped)
+        fresh = fresh.join(stored, [fresh[k].eqNullSafe(stored[k]) for k in RECORD_KEY], "left_anti").cache()
         added = fresh.count()
         if added:
-            fresh.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(self.path)
+            self.log.add(fresh)
+            self.log.compact(MOST_CHANGES)
         fresh.unpersist()
         return int(added)
 
-    def steps_done(self, run_id: str) -> set[int]:
-        """Steps of ``run_id`` that already have a stored record."""
-        if not self.exists():
-            return set()
-        rows = self.read().where(F.col("run_id") == run_id).select("step").distinct().collect()
-        return {int(r["step"]) for r in rows}
-
 
 def latest_per_step(traces: DataFrame) -> DataFrame:
     """One record per (run_id, step): the one with the greatest recorded_at.
@@ -95,21 +85,22 @@ def latest_per_step(traces: DataFrame) -> DataFrame:
     )
 
 
+def merged_steps(spark: SparkSession, table_path: str, schema: StructType = TRACE_SCHEMA) -> DataFrame:
+    """The table that ``merge_steps`` writes to: the latest record of every (run_id, step)."""
+    return ChangeLog(spark, table_path, schema, latest_per_step).read()
+
+
 def merge_steps(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
     """Merge ``rows`` into the table by (run_id, step) and return the whole table.
 
     The record with the greatest recorded_at wins, a null being the least. Other runs and steps stay
-    as they are: only the partitions of runs present in ``rows`` are rewritten, from a checkpoint, so
-    the write never reads the files it replaces. Merging the same rows again changes nothing.
+    as they are. Only the new rows are written, so jobs that merge at the same time, even into one run, keep
+    each other's results. Merging the same rows again changes nothing.
     """
-    checkpoint_dir(spark)
-    schema, columns = rows.schema, rows.columns
-    stored = lambda: spark.read.schema(schema).parquet(table_path).select(*columns)
-    if path_exists(spark, table_path):
-        rows = rows.unionByName(stored().join(rows.select("run_id").distinct(), "run_id", "left_semi"))
-    merged = latest_per_step(rows).checkpoint(eager=True)
-    merged.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_path)
-    return stored()
+    log = ChangeLog(spark, table_path, rows.schema, latest_per_step)
+    log.add(latest_per_step(rows))
+    log.compact(MOST_CHANGES)
+    return log.read()
 
 
 def parse_trace_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sylvan.sources.traces import TRACE_COLUMNS, TRACE_SCHEMA, merge_steps
+from sylvan.sources.traces import TRACE_COLUMNS, TRACE_SCHEMA, merge_steps, merged_steps
 
 
 def trace_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -26,4 +25,4 @@ def start_upsert(stream: DataFrame, table_path: str, checkpoint_path: str, avail
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TRACE_SCHEMA).parquet(table_path).select(*TRACE_COLUMNS).where(F.col("run_id").isNotNull())
+    return merged_steps(spark, table_path)

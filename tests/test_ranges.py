@@ -1,12 +1,13 @@
 """Ranks, blocks and bins on small invented columns, compared with sorting."""
 
+import os
 import random
 import statistics
 from collections import Counter
 
 import pytest
 
-from sylvan.operators import binning, cleaning, ranges
+from sylvan.operators import binning, cleaning, ordering, ranges
 
 
 def sort_key(row):
@@ -65,3 +66,17 @@ def test_few_values_have_a_bin_each():
     found = [ranges.Range(v, v, n) for v, n in ((1, 5), (2, 9000), (3, 4), (9, 70))]
     assert binning.bin_starts(found) == [2, 3, 9]
     assert binning.bin_starts([]) == []
+
+
+def test_sorted_partitions_follow_the_input_size(spark, small_dir, monkeypatch):
+    table = spark.read.parquet(f"{small_dir}/flow_records.parquet")
+    size = os.path.getsize(f"{small_dir}/flow_records.parquet")
+    assert ordering.range_partitions(table) == 4
+    monkeypatch.setattr(ordering, "RANGE_BYTES", size // 10)
+    assert 10 <= ordering.range_partitions(table) <= 12
+    assert ordering.range_partitions(table.select("flow_id")) == 4
+    assert ordering.range_partitions(table.join(table.withColumnRenamed("Label", "other"), "flow_id")) <= 24
+    ranked = ordering.with_positions(table.select("*"), ["exported_at", "flow_id"])
+    assert ranked.agg({"position": "max"}).first()[0] == table.count() - 1
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "x int")
+    assert ordering.input_bytes(unmeasured) is None and ordering.range_partitions(unmeasured) == 4

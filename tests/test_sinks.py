@@ -1,15 +1,17 @@
 """Files and tables the jobs write: the shuffled half as CSV, the census load's tables, the trace store."""
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from sylvan.plans import landing, sampling, traces
-from sylvan.session import work_path
+from sylvan.session import local_path, work_path
+from sylvan.sources.changelog import ChangeLog
 from sylvan.sources.files import read_csv
 from sylvan.sources.landed import CENSUS_HEADER_NAMES, parse_census_lines, parse_flow_lines
 from sylvan.sources.tables import read_table
-from sylvan.sources.traces import merge_steps, parse_trace_files
+from sylvan.sources.traces import latest_per_step, merge_steps, parse_trace_files
 from tests.helpers import bag
 
 
@@ -77,3 +79,50 @@ def test_blank_lines_and_cells(spark):
     valid, bad, _ = parse_flow_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
     assert sorted((r["line_no"], r["B"]) for r in valid.collect()) == [(2, None), (4, 2)]
     assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(3, "bad_number")]
+
+
+def test_files_with_odd_headers_do_not_stop_the_load(spark):
+    """Made-up extracts: a doubled column name, a header of junk and one without the target."""
+    lines = [
+        ("a", 1, "A,B,Attack"), ("a", 2, "1,2,x"), ("twice", 1, "B,A,A,Attack"), ("twice", 2, "5,6,bad,y"), ("twice", 3, "5,6,y"),
+        ("junk", 1, ",".join(f"j{i}" for i in range(5000))), ("junk", 2, "1"), ("none", 1, "A,C"), ("none", 2, "1,2"),
+    ]
+    valid, bad, numeric = parse_flow_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert numeric == ["A", "B"]
+    assert sorted(map(tuple, valid.collect())) == [("a", 2, 1, 2, "x"), ("twice", 2, 6, 5, "y")]
+    assert sorted(tuple(r)[:3] for r in bad.collect()) == [("junk", 2, "bad_header"), ("none", 2, "bad_header"), ("twice", 3, "field_count")]
+
+
+def test_merges_from_one_starting_state_keep_both_results(spark, monkeypatch):
+    """A second job merges into the same run while the first is about to write."""
+    path = work_path(spark, "both")
+    row = lambda step, k: spark.createDataFrame([("run", step, k, datetime(2026, 3, k))], RECORD)
+    merge_steps(spark, row(0, 1), path)
+    add = ChangeLog.add
+
+    def interrupted(log, rows):
+        monkeypatch.setattr(ChangeLog, "add", add)
+        merge_steps(spark, row(2, 3), path)
+        return add(log, rows)
+
+    monkeypatch.setattr(ChangeLog, "add", interrupted)
+    got = merge_steps(spark, row(1, 2), path).collect()
+    assert sorted((r["step"], r["scale_factor"]) for r in got) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_compaction_keeps_the_state_and_unfinished_changes_are_ignored(spark):
+    path, schema = work_path(spark, "log"), spark.createDataFrame([], RECORD).schema
+    log = ChangeLog(spark, path, schema, latest_per_step)
+    change = lambda step, k: log.add(spark.createDataFrame([("run", step, k, datetime(2026, 3, k))], schema))
+    for k in range(1, 5):
+        change(k % 2, k)
+    state = lambda: sorted((r["step"], r["scale_factor"]) for r in log.read().collect())
+    assert state() == [(0, 4), (1, 3)]
+    log.compact(4)
+    assert len(log.open_changes()) == 4
+    log.compact()
+    assert state() == [(0, 4), (1, 3)] and len(log.open_changes()) == 1 and len(log.covered()) == 4
+    late = change(1, 9)
+    assert state() == [(0, 4), (1, 9)]
+    os.remove(local_path(f"{path}/changes/{late}/_SUCCESS"))
+    assert state() == [(0, 4), (1, 3)]
