@@ -15,33 +15,42 @@ from sylvan.session import work_path
 from sylvan.sources.tables import read_table
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``decisions``, a table with an ``id`` for each at most."""
-    return docs.withColumn("_id", id_or_least()).join(decisions.withColumnRenamed("id", "_id"), "_id").drop("_id")
+def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows of ``docs``, whole in the column ``doc``, beside the decision on their id; rows without one go.
+
+    As a row stays in one column, its own columns may have any names. A null id counts as the least number.
+    """
+    return docs.select(F.struct("*").alias("doc"), id_or_least().alias("id")).join(decisions, "id")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality rules reject. Of rows with one id, all stay if one does."""
-    judged = quality_rules.judged(docs, read_table(spark, data_dir, quality_rules.LABELS))
-    return _chosen(docs, judged.where("kept").select(id_or_least().alias("id")).distinct())
+    """Drop what the quality rules reject, null and empty texts included. Of rows with one id, all stay if one does."""
+    judged = quality_rules.judged(docs.select("doc_id", "text"), read_table(spark, data_dir, quality_rules.LABELS))
+    return _decided(docs, judged.where("kept").select(id_or_least().alias("id")).distinct()).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that three or more documents share, except in the newest of them."""
-    found = line_dedup.deduped(docs).drop("n_lines", "n_dropped")
-    return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
+    """Drop lines that three or more documents share, except in the newest of them; ``n_chars`` follows the text.
+
+    A null text stays null, and rows with one id count as one document.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    found = line_dedup.deduped(docs.select("doc_id", "text", rest.alias("rest")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _chosen(docs, jaccard_join.near_copies(docs).where("kept").select(id_or_least().alias("id")).distinct())
+    """Keep one document of each group of near copies; rows that repeat its id stay. Null and empty texts have no copies."""
+    kept = jaccard_join.near_copies(docs.select("doc_id", "text")).where("kept")
+    return _decided(docs, kept.select(id_or_least().alias("id")).distinct()).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    repeats = mixing.mixed(docs).groupBy(id_or_least().alias("id")).agg(F.max("repeats").alias("_repeats"))
-    taken = _chosen(docs, repeats.where("_repeats > 0"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats").cast("int")))).drop("_copy", "_repeats")
+    """Repeat or leave out documents so that sources reach their target weights. Rows with one id share the most repeats of any."""
+    mixed = mixing.mixed(docs.select("doc_id", "text", "source"))
+    repeats = mixed.groupBy(id_or_least().alias("id")).agg(F.max("repeats").cast("int").alias("repeats")).where("repeats > 0")
+    return _decided(docs, repeats).select("doc", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
