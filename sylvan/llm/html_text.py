@@ -24,9 +24,12 @@ from sylvan.llm.common import slices
 from sylvan.sources.tables import read_table
 
 PAGES = "pages"
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?][^>]*>", re.S)
+#: A tag ends at the first ``>`` outside a quoted value, and a value is quoted only right after ``=``.
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
+CAMEL = re.compile(r"([a-z])([A-Z])")
+WORD = re.compile(r"[a-z]+")
 #: Their content is never text of the page.
 SILENT = frozenset("script style template noscript svg iframe object canvas select textarea title head annotation annotation-xml".split())
 RAW = frozenset("script style textarea title".split())
@@ -52,6 +55,8 @@ SIDE_WORDS = frozenset(
     "footer form gdpr header login menu modal nav navbar navigation newsletter notice pagination popup promo promotion recommended related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget".split()
 )
+#: Names that begin so tell what a block comes with, not what it is.
+QUALIFIERS = frozenset("has with without no show hide".split())
 #: They tell running text from labels.
 STOPS = ".!?…"
 
@@ -63,12 +68,12 @@ MAIN_HINTS, HINTS = 3, 6  # the first features say what a page marks, and are hi
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "words", "chars", "linked", "tags", "stops", "blocks", "paragraphs")
+    __slots__ = ("tag", "parent", "children", "names", "main", "side", "chars", "linked", "tags", "stops", "blocks", "paragraphs")
 
-    def __init__(self, tag: str, parent: Node | None, words: frozenset[str] = frozenset()) -> None:
-        self.tag, self.parent, self.words = tag, parent, words
+    def __init__(self, tag: str, parent: Node | None, names: tuple[tuple[str, ...], ...] = ()) -> None:
+        self.tag, self.parent, self.names = tag, parent, names  # the words of each name in its attributes
         self.children: list[Node | str] = []
-        self.chars = self.linked = self.tags = self.stops = self.blocks = self.paragraphs = 0
+        self.main = self.side = self.chars = self.linked = self.tags = self.stops = self.blocks = self.paragraphs = 0
 
 
 def parse(page: str) -> Node:
@@ -104,11 +109,11 @@ def parse(page: str) -> Node:
         closes = {"p"} if tag in PARAGRAPH_ENDERS else ENDS.get(tag, ())
         if at.tag in closes:
             at = at.parent or at
-        words: frozenset[str] = frozenset()
+        names: tuple[tuple[str, ...], ...] = ()
         if match[3] and tag not in VOID:
             values = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(match[3]))
-            words = frozenset(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower())) - {""}
-        node = Node(tag, at, words)
+            names = tuple(tuple(WORD.findall(CAMEL.sub(r"\1-\2", name).lower())) for name in dict.fromkeys(values.split()))
+        node = Node(tag, at, names)
         at.children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, position)
@@ -147,9 +152,27 @@ def elements(root: Node) -> list[Node]:
             above.stops += node.stops
             above.blocks += node.blocks
             above.paragraphs += node.paragraphs
+    prose = root.chars - root.linked
+    for node in order:
+        if node.names:
+            node.main, node.side = _hints(node.names, 2 * (node.chars - node.linked) > prose)
     return [n for n in order if n.tag not in INLINE]
 
 
+def _hints(names: tuple[tuple[str, ...], ...], most_prose: bool) -> tuple[int, int]:
+    """How many words of an element's names speak for main text, and for side matter.
+
+    A name of one word says what the element is. A word within a longer name may only mention a thing, as in
+    ``has-sidebar`` or ``tags-history``, so it does not speak against an element with most of the page's prose.
+    """
+    main = {w for name in names for w in name if w in MAIN_WORDS}
+    side = {
+        w for name in names for w in name
+        if w in SIDE_WORDS and (len(name) == 1 or not most_prose and name[0] not in QUALIFIERS)
+    }
+    return len(main), len(side)
+
+
 def features(nodes: list[Node]) -> np.ndarray:
     """The numbers in ``FEATURES`` for each node of a page; ``nodes`` has parents first."""
     page = max(1, nodes[0].chars)
@@ -161,7 +184,7 @@ def features(nodes: list[Node]) -> np.ndarray:
         place.update((c, (i / len(around), len(around), alike[c.tag])) for i, c in enumerate(around))
     for node in nodes:
         above = known.get(node.parent, (0, 0, 0))
-        words = len(node.words & MAIN_WORDS), len(node.words & SIDE_WORDS)
+        words = node.main, node.side
         own = node.tag in MAIN_TAGS, node.tag in SIDE_TAGS
         known[node] = (above[0] or own[0] or words[0] > 0, above[1] or own[1] or words[1] > 0, above[2] + 1)
         rows.append(
@@ -179,10 +202,10 @@ def marked(nodes: list[Node]) -> np.ndarray:
     labels: dict[Node | None, int] = {None: -1}
     for node in nodes:
         above = labels.get(node.parent, -1)
-        if above == 0 or node.tag in SIDE_TAGS or node.words & SIDE_WORDS:
+        if above == 0 or node.tag in SIDE_TAGS or node.side:
             labels[node] = 0
         else:
-            labels[node] = 1 if above == 1 or node.tag in MAIN_TAGS or node.words & MAIN_WORDS else -1
+            labels[node] = 1 if above == 1 or node.tag in MAIN_TAGS or node.main else -1
     return np.array([labels[n] for n in nodes])
 
 
@@ -215,8 +238,12 @@ def training_rows(page: str, random: np.random.Generator) -> tuple[np.ndarray, n
 
 
 def learn(pages: DataFrame, most_pages: int = 400, seed: int = 42) -> BoostedTrees:
-    """Fit the trees to at most ``most_pages`` pages, drawn by a hash of their content."""
-    drawn = pages.select("html", F.xxhash64(F.lit(seed), "html").alias("draw")).where("html IS NOT NULL AND length(html) < 200000")
+    """Fit the trees to at most ``most_pages`` different pages, drawn by a hash of their content.
+
+    Only hashes are sorted; the pages drawn are then fetched, and only their features reach the driver.
+    """
+    drawn = pages.select("html", F.xxhash64(F.lit(seed), "html").alias("draw")).where("html IS NOT NULL")
+    last = drawn.select("draw").distinct().orderBy("draw").limit(most_pages).agg(F.max("draw")).first()[0]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -224,8 +251,8 @@ def learn(pages: DataFrame, most_pages: int = 400, seed: int = 42) -> BoostedTre
                 x, y = training_rows(page, np.random.default_rng(draw % 2**32))
                 yield pd.DataFrame({"draw": draw, "x": [r.tobytes() for r in x], "y": y})
 
-    sample = drawn.orderBy("draw", "html").limit(most_pages)
-    table = sample.mapInPandas(run, "draw long, x binary, y int").toPandas()
+    sample = drawn.where(F.col("draw") <= F.lit(last)).groupBy("draw").agg(F.first("html").alias("html"))
+    table = sample.mapInPandas(run, "draw long, x binary, y int").toPandas().sort_values("draw", kind="stable")
     random = np.random.default_rng(seed)
     own = [training_rows(p, random) for p in _LAYOUTS]
     x = np.concatenate([np.frombuffer(b"".join(table["x"]), np.float64).reshape(-1, len(FEATURES)), *(a for a, _ in own)])

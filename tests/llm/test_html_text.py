@@ -48,6 +48,21 @@ def test_head_without_its_closing_tag(spark, trees):
     assert extracted(spark, trees, [f"{start}<body>{article}</body></html>", start + article, f"{start}</head><body>{article}"]) == [f"A\n{TEXT}"] * 3
 
 
+@pytest.mark.parametrize("names", ["class='has-sidebar'", "class='content with-ads'", "class='tags-history'", "id='search-engines'", "class='noComments wide'"])
+def test_names_that_mention_side_matter(spark, trees, names):
+    side = "<div class='site-footer'>Imprint of the makers</div><aside><p>Other news.</p></aside>"
+    article = f"<h1>A</h1><p>{PROSE * 3}</p>"
+    pages = [f"<article {names}>{article}</article>{side}", f"<div {names}><article>{article}</article>{side}</div>"]
+    assert extracted(spark, trees, pages) == [f"A\n{(PROSE * 3).strip()}"] * 2
+
+
+def test_doubled_and_missing_quotes_in_tags(spark, trees):
+    pages = [f"<article><p class={value}>{PROSE}</p><p title='a > b'>{PROSE}</p><p id=\"c\">Two.</p></article>" for value in ('"a""', "'a''", '"a', '= "a" x="')]
+    assert extracted(spark, trees, pages[:2]) == [f"{TEXT}\n{TEXT}\nTwo."] * 2
+    assert all(t.endswith("Two.") for t in extracted(spark, trees, pages))
+    assert html_text.parse("<p " + "= " * 50_000).children  # no end, and no long search for one
+
+
 def test_formulas_stay(spark, trees):
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x = 2</annotation></semantics></math>"
     assert extracted(spark, trees, [f"<article><p>{PROSE}</p><p>{PROSE}So {formula} holds.</p></article>"]) == [f"{TEXT}\n{TEXT} So x=2 holds."]
