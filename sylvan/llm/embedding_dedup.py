@@ -4,7 +4,9 @@ Vectors of unit length are laid on a grid over their leading principal dimension
 with cells as wide as the largest distance of a link, and sorted by cell. Two
 stretches of that order whose cells lie more than one apart in any dimension cannot
 hold a link. The join therefore pairs stretches that may, and inside a pair halves
-them again and again, skipping distant halves, before it computes cosines.
+them again and again, skipping distant halves. Between the vectors that are left it
+first bounds each cosine from the leading dimensions and the length of the rest, and
+finishes only those that can reach the threshold.
 """
 
 from __future__ import annotations
@@ -23,9 +25,13 @@ from sylvan.operators.ordering import with_positions
 from sylvan.sources.tables import read_table
 
 EMBEDDINGS = "embeddings"
-GRID = 4  # leading principal dimensions
-STRETCH = 4096  # vectors of the sorted order that are joined in one piece
+GRID = 4  # leading principal dimensions that order the vectors
+LEADING = 24  # leading principal dimensions that bound a cosine
+STRETCH = 2**20  # numbers in the vectors of the sorted order that are joined in one piece
 LEAF = 512
+HELD = 2**20  # links held in a task before they are counted
+DENSE = 32  # where more than one in so many pairs may link, all are multiplied at once
+SLACK = 1e-5  # more than the rounding errors of a bound
 
 
 def usable(vector: Column) -> Column:
@@ -57,29 +63,70 @@ def principal_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
     out = {}
     for dims, part in table.groupby("dims"):
         moments = part.sort_values("cell")["value"].to_numpy().reshape(dims, dims)
-        out[int(dims)] = np.linalg.eigh(moments)[1][:, ::-1][:, :GRID]
+        out[int(dims)] = np.linalg.eigh(moments)[1][:, ::-1][:, :LEADING]
     return out
 
 
-def _join(a: np.ndarray, b: np.ndarray, pa_: np.ndarray, pb: np.ndarray, threshold: float, reach: float, found: list, i: int = 0, j: int = 0) -> None:
-    """Append the index pairs of rows of ``a`` and ``b`` with a cosine of at least ``threshold``.
+def _leading(x: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Places of unit vectors in the leading directions and, last, the length of what these leave out.
 
-    ``pa_`` and ``pb`` are the rows' places on the grid, ``i`` and ``j`` the indexes of the first rows.
+    Places are never further apart than their vectors, and their products never below the cosines.
     """
+    place = x @ directions
+    rest = np.sqrt(np.maximum(0.0, 1 - (place**2).sum(axis=1)))
+    return np.column_stack([place, rest]).astype(np.float32)
+
+
+def _links(x: np.ndarray, places: np.ndarray, threshold: float, a: range, b: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs ``i`` < ``j`` of rows of ``x``, from ``a`` and ``b``, with a cosine of at least ``threshold``."""
+    if a.start >= b.stop - 1:
+        return
+    pa_, pb = places[a.start : a.stop], places[b.start : b.stop]
     gap = np.maximum(0, np.maximum(pa_.min(0) - pb.max(0), pb.min(0) - pa_.max(0)))
-    if np.sqrt((gap**2).sum()) > reach:
+    if 1 - gap @ gap / 2 < threshold - SLACK:
         return
     if len(a) <= LEAF and len(b) <= LEAF:
-        x, y = np.nonzero(a @ b.T >= threshold)
-        found.append((x + i, y + j))
+        i, j = np.divmod(np.flatnonzero(pa_ @ pb.T >= threshold - SLACK), len(b))
+        i, j = i + a.start, j + b.start
+        i, j = i[i < j], j[i < j]
+        if len(i) * DENSE > len(a) * len(b):
+            cosines = (x[a.start : a.stop] @ x[b.start : b.stop].T)[i - a.start, j - b.start]
+        else:
+            cosines = np.einsum("ij,ij->i", x[i], x[j])
+        linked = cosines >= threshold
+        if linked.any():
+            yield i[linked], j[linked]
     elif len(a) >= len(b):
-        h = len(a) // 2
-        _join(a[:h], b, pa_[:h], pb, threshold, reach, found, i, j)
-        _join(a[h:], b, pa_[h:], pb, threshold, reach, found, i + h, j)
+        for half in (a[: len(a) // 2], a[len(a) // 2 :]):
+            yield from _links(x, places, threshold, half, b)
     else:
-        h = len(b) // 2
-        _join(a, b[:h], pa_, pb[:h], threshold, reach, found, i, j)
-        _join(a, b[h:], pa_, pb[h:], threshold, reach, found, i, j + h)
+        for half in (b[: len(b) // 2], b[len(b) // 2 :]):
+            yield from _links(x, places, threshold, a, half)
+
+
+def _joined(links: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer and longer arrays."""
+    held, size = [], 0
+    for pair in links:
+        held.append(pair)
+        size += len(pair[0])
+        if size >= HELD:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _counted(links: Iterator[tuple[np.ndarray, np.ndarray]], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the copies of those it links with, and the first vector that its links reach."""
+    n = len(copies)
+    totals, root = np.zeros(n), np.arange(n)
+    for i, j in _joined(links):
+        totals += np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
+        new = root[i] != root[j]
+        if new.any():
+            root = roots(n, np.concatenate([np.arange(n), i[new]]), np.concatenate([root, j[new]]))
+    return totals.astype(np.int64), root
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -106,12 +153,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         for f in frames:
             for dims, part in f.groupby("dims"):
                 place = np.zeros((len(part), GRID))
-                place[:, : min(GRID, dims)] = _unit(part["vector"].tolist()) @ directions[dims]
+                place[:, : min(GRID, dims)] = _unit(part["vector"].tolist()) @ directions[dims][:, :GRID]
                 yield part.assign(cells=list(np.floor(place / reach).astype(np.int32)))
 
     fields = ", ".join(f"{n} {t}" for n, t in classes.dtypes)
     placed = with_positions(classes.mapInPandas(lay, f"{fields}, cells array<int>"), ["label", "dims", "cells", "node"])
-    placed = stored(placed.withColumn("stretch", F.floor(F.col("position") / STRETCH)))
+    placed = stored(placed.withColumn("stretch", F.floor(F.col("position") / F.ceil(STRETCH / F.col("dims")))))
     group = ["label", "dims"]
     edge = [f(F.col("cells")[g]).alias(f"{n}{g}") for g in range(GRID) for n, f in (("low", F.min), ("high", F.max))]
     boxes = placed.groupBy(*group, "stretch").agg(*edge)
@@ -129,22 +176,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
             for (_, dims, a, b), part in table.to_pandas().groupby(keys, sort=False):
-                x, found = _unit(part["vector"].tolist()), []
-                place = x @ directions[dims]
+                x = _unit(part["vector"].tolist())
                 m = int((part["stretch"] == a).sum())
-                if a == b:
-                    _join(x, x, place, place, threshold, reach, found)
-                else:
-                    _join(x[:m], x[m:], place[:m], place[m:], threshold, reach, found, 0, m)
-                i, j = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
-                i, j = i[i != j], j[i != j]
-                copies, node = part["copies"].to_numpy(), part["node"].to_numpy()
-                links = np.bincount(i, copies[j], len(x))
-                if a != b:
-                    links += np.bincount(j, copies[i], len(x))
-                root, has = roots(len(x), i, j), links > 0
+                others = range(len(x)) if a == b else range(m, len(x))
+                found = _links(x, _leading(x, directions[dims]), threshold, range(m), others)
+                links, root = _counted(found, part["copies"].to_numpy())
+                node, has = part["node"].to_numpy(), links > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[has]), pa.array(node[root[has]]), pa.array(links[has].astype(np.int64))], ["a", "b", "links"]
+                    [pa.array(node[has]), pa.array(node[root[has]]), pa.array(links[has])], ["a", "b", "links"]
                 )
 
     links = stored(

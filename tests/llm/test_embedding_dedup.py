@@ -37,6 +37,27 @@ def test_matches_brute_force(spark, monkeypatch, sizes):
     assert sorted(map(tuple, embedding_dedup.near_duplicates(df).collect())) == expected(rows)
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.03, 0.5])
+def test_bounds_lose_no_link(monkeypatch, spread):
+    """Groups from dense to far apart, in more dimensions than the bounds use."""
+    monkeypatch.setattr(embedding_dedup, "LEAF", 32)
+    monkeypatch.setattr(embedding_dedup, "HELD", 100)
+    rng = np.random.default_rng(2)
+    x = embedding_dedup._unit(rng.normal(size=(6, 64))[np.sort(rng.integers(0, 6, 400))] * 0.1 + rng.normal(size=(400, 64)) * spread)
+    directions = np.linalg.eigh(x.T @ x)[1][:, ::-1][:, : embedding_dedup.LEADING]
+    places, copies = embedding_dedup._leading(x, directions), rng.integers(1, 4, 400)
+    linked = x @ x.T >= 0.93
+    np.fill_diagonal(linked, False)
+    found = list(embedding_dedup._links(x, places, 0.93, range(400), range(400)))
+    assert sorted((i, j) for a, b in found for i, j in zip(a, b)) == [(i, j) for i, j in np.argwhere(linked) if i < j]
+    totals, root = embedding_dedup._counted(iter(found), copies)
+    assert (totals == linked @ copies).all()
+    least = np.arange(400)
+    for _ in range(400):
+        least = np.minimum(least, np.where(linked, least, 400).min(axis=1))
+    assert (root == least).all()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicates(df).collect() == []
