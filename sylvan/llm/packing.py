@@ -103,34 +103,44 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Da
 def completion(counts: np.ndarray, room: int, most_steps: int = 2000) -> list[tuple[int, int]]:
     """Lengths, with their numbers, that fill ``room`` with the least waste.
 
-    Long pieces are tried first, so of two fillings with equal waste the one with fewer pieces wins;
-    a shorter piece never replaces a longer one that fits as well. The search ends with no waste,
-    or after ``most_steps`` branches with the best filling found.
+    Long pieces are tried first, so of two fillings with equal waste the one with fewer pieces wins.
+    Dominated fillings, in which a longer piece that is left over fits in place of one taken, are
+    skipped: the better filling came before them. The search ends with no waste, or after
+    ``most_steps`` branches with the best filling found.
     """
     lengths = np.flatnonzero(counts[: room + 1])[::-1]
+    tokens = lengths * counts[lengths]
+    shorter = tokens.sum() - np.cumsum(tokens)  # tokens in pieces shorter than each length
     best: tuple[int, list[tuple[int, int]]] = (room + 1, [])
     steps = 0
 
-    def search(at: int, left: int, taken: list[tuple[int, int]]) -> None:
+    def search(at: int, left: int, taken: list[tuple[int, int]], spare: int, limit: int) -> None:
+        """Fill ``left`` with lengths from ``at`` on. ``spare`` is the shortest longer length with pieces left over.
+
+        Fillings that waste ``limit`` or more are dominated.
+        """
         nonlocal best, steps
         steps += 1
-        if left < best[0]:
+        if left < min(best[0], limit):
             best = (left, taken)
         while at < len(lengths) and best[0] > 0 and steps < most_steps:
-            at += int(np.searchsorted(-lengths[at:], -left))  # longer ones do not fit
-            if at == len(lengths):
-                return
+            if lengths[at] > left:  # longer ones do not fit
+                at += int(np.searchsorted(-lengths[at:], -left))
+                spare = int(lengths[at - 1])
+                continue
             length = int(lengths[at])
             most = min(int(counts[length]), left // length)
-            if left - most * length >= best[0] and at == len(lengths) - 1:
-                return  # even the shortest pieces leave more than the best filling does
+            if left - most * length - shorter[at] >= min(best[0], limit):
+                return  # even with all shorter pieces too much is left
             for n in range(most, 0, -1):
-                search(at + 1, left - n * length, [*taken, (length, n)])
+                over = length if n < counts[length] else spare
+                search(at + 1, left - n * length, [*taken, (length, n)], over, min(limit, spare - length))
                 if best[0] == 0:
                     return
+            spare = length
             at += 1
 
-    search(0, room, [])
+    search(0, room, [], 2 * room + 2, room + 1)
     return best[1]
 
 

@@ -78,5 +78,26 @@ def test_no_more_sequences_than_best_fit():
         assert sum(times for times, _ in plan) <= len(rooms)
 
 
+def test_fillings_waste_the_least():
+    rng = random.Random(5)
+    for _ in range(300):
+        room = rng.randint(50, 400)
+        counts = np.bincount(rng.choices(range(10, room), k=rng.randint(3, 25)), minlength=room + 1)
+        sums = 1  # bit n is set where some pieces sum to n
+        for length, n in enumerate(counts):
+            for _ in range(n):
+                sums |= sums << length
+        least = min(room - n for n in range(room + 1) if sums >> n & 1)
+        filling = packing.completion(counts, room)
+        assert all(n <= counts[length] for length, n in filling)
+        assert room - sum(length * n for length, n in filling) == least
+
+
+def test_dominated_fillings_are_skipped():
+    # After 8 + 7 + 4, the search has no need to look at 8 + 6 + 4, where the spare 7 would fit in place of the 6.
+    counts = np.bincount([8, 7, 7, 6, 4], minlength=21)
+    assert packing.completion(counts, 20, most_steps=6) == [(7, 2), (6, 1)]
+
+
 def test_empty_table(docs_of):
     assert packing.packed_documents(docs_of([(1, "a")]).limit(0)).collect() == []
