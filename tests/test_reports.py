@@ -1,9 +1,9 @@
-"""Estimates within their stated error, trace files against plain JSON, and held-out flows by class."""
+"""Estimates within their stated error, trace files against plain JSON, grid scores, saved trees, and held-out flows by class."""
 
 import json
 import math
 
-from sylvan.plans import flows, modeling, profiling, traces
+from sylvan.plans import census, flows, modeling, profiling, traces
 from sylvan.plans.flow_columns import finite_sql
 from sylvan.sources.tables import read_table
 from sylvan.sources.traces import TraceStore
@@ -62,3 +62,21 @@ def test_local_step_is_traced(spark, small_dir, tmp_path):
     assert 0 < step.row_count <= read_table(spark, small_dir, "flow_records").count() and 0 < step.accuracy <= 1
     (record,) = TraceStore(spark, path).read().collect()
     assert record.accuracy == step.accuracy and record.run_id == "flows_local_smoke"
+
+
+def test_best_grid_score_is_refit(spark, small_dir, tmp_path):
+    scores = census.grid_scores(spark, small_dir).collect()
+    assert {(r.max_depth, r.min_instances) for r in scores} == {(d, m) for d in (5, 10, 15, 20) for m in (100, 250, 500)}
+    assert len(scores) == 12
+    top = max(r.mean_accuracy for r in scores)
+    first = min((r.max_depth, r.min_instances) for r in scores if r.mean_accuracy == top)
+    (best,) = census.best_model_refit(spark, small_dir, str(tmp_path / "model")).collect()
+    assert (best.best_max_depth, best.best_min_instances) == first and math.isclose(best.best_mean_accuracy, top)
+
+
+def test_saved_tree_scores_as_when_loaded_again(spark, small_dir, tmp_path):
+    path = str(tmp_path / "model")
+    saved = census.tree_model_save(spark, small_dir, path).collect()
+    assert [(r.artifact, r.path) for r in saved] == [("encoder", f"{path}/encoder"), ("tree", f"{path}/tree")]
+    (held_out,) = census.accuracy(spark, small_dir, path).collect()
+    assert {(r.scored_rows, r.correct) for r in saved} == {(held_out.n_test, held_out.n_correct)}
