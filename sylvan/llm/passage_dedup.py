@@ -34,6 +34,7 @@ START = 16  # bytes hashed at an anchor, and the shortest shared prefix that mat
 REACH = PASSAGE - START  # an anchor lies at most so far behind the start of its passage
 WIDTH = PASSAGE + REACH + 2  # a suffix, the bytes before it, and both lengths
 CHUNK_BITS = 20
+BLOCK_BYTES = 3_000_000
 BUCKETS_PER_PARTITION = 4  # a task merges one bucket at a time, so that it holds a part of its runs only
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -83,7 +84,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents in compressed blocks of about 3 MB: their ids, where each ends, and all their bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 3_000_000):
+        for batch in text_slices(batches, BLOCK_BYTES):
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             ids, ends = batch.column("id").to_numpy(), np.cumsum([len(t) for t in texts], dtype=np.int64)
             data = zstandard.compress(b"".join(texts), 1)
@@ -93,6 +94,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(run, "block long, ids binary, ends binary, data binary"))
 
 
+def bucket_count(blocks: DataFrame) -> int:
+    """Buckets to deal anchors into: one for each block of text at least, so that a bucket does not grow with the table."""
+    return max(BUCKETS_PER_PARTITION * shuffle_partitions(blocks.sparkSession), blocks.count())
+
+
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(zstandard.decompress(row["data"]) if row["data"] else b"", np.uint8)
     return np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64), data
@@ -288,8 +294,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     bytes left). Passages are judged on the texts as they come. A null text is empty, a null id the
     smallest, and rows with equal ids take nothing from each other.
     """
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     blocks = _blocks(docs)
+    buckets = bucket_count(blocks)
     runs = _sent_runs(blocks, _shared_starts(blocks, buckets), buckets)
     found = runs.groupBy("bucket").applyInArrow(_merge, "block long, starts binary, stops binary")
     spans = found.groupBy("block").agg(F.collect_list("starts").alias("starts"), F.collect_list("stops").alias("stops"))

@@ -69,3 +69,8 @@ def test_merge_gives_sorted_keys_and_their_prefixes(n):
     assert [k for _, k, _ in out] == sorted(k for k, _ in every) and sorted((k, r) for _, k, r in out) == sorted(every)
     for (_, a, _), (shared, b, _) in zip(out, out[1:]):
         assert shared == next((i for i in range(6) if a[i] != b[i]), 6)
+
+
+def test_buckets_grow_in_number_with_the_blocks(spark):
+    assert passage_dedup.bucket_count(spark.range(3)) == 16
+    assert passage_dedup.bucket_count(spark.range(100)) == 100
