@@ -15,7 +15,7 @@ from sylvan.operators import encoding, trees
 from sylvan.operators.admission import MemoryGate
 from sylvan.operators.roles import CENSUS_CATEGORICAL, CENSUS_ROLES, RoleSpec
 from sylvan.plans import arrivals, census, flows, modeling
-from sylvan.session import path_exists, work_path
+from sylvan.session import LONGEST_COMPILED_METHOD, path_exists, work_path
 from sylvan.sources.landed import parse_census_lines
 from sylvan.sources.tables import read_table
 from sylvan.sources.traces import TraceStore
@@ -290,3 +290,18 @@ def test_baseline_jobs_on_flows(spark, small_dir):
     folds = flows.cv_score(spark, small_dir).collect()
     assert {r["fold"]: r["rows"] for r in folds} == sizes
     assert all(0 <= r["correct"] <= r["rows"] and r["accuracy"] == r["correct"] / r["rows"] for r in folds)
+
+
+def test_flows_are_encoded_in_compiled_methods(spark, small_dir, monkeypatch):
+    key, limits, count = "spark.sql.codegen.hugeMethodLimit", [], type(spark.range(1)).count
+    before = spark.conf.get(key)
+
+    def counted(df):
+        if encoding.FEATURES in df.columns:
+            limits.append(int(spark.conf.get(key)))
+        return count(df)
+
+    monkeypatch.setattr(type(spark.range(1)), "count", counted)
+    modeling.prepare_flows(read_table(spark, small_dir, "flow_records")).release()
+    flows._baseline_split(spark, small_dir)[0].unpersist()
+    assert limits == [LONGEST_COMPILED_METHOD] * 2 and spark.conf.get(key) == before
