@@ -305,3 +305,23 @@ def test_flows_are_encoded_in_compiled_methods(spark, small_dir, monkeypatch):
     modeling.prepare_flows(read_table(spark, small_dir, "flow_records")).release()
     flows._baseline_split(spark, small_dir)[0].unpersist()
     assert limits == [LONGEST_COMPILED_METHOD] * 2 and spark.conf.get(key) == before
+
+
+def test_fits_that_run_at_once_share_the_cores(spark, monkeypatch):
+    rows = spark.range(0, 400, 1, 8).selectExpr("double(id % 7) AS a", "double(id % 7 > 3) AS label_index", "int(id % 5) AS fold")
+    train = VectorAssembler(inputCols=["a"], outputCol="features").transform(rows)
+    tasks, tree = [], trees.entropy_tree
+
+    class Spy:
+        def __init__(self, *args, **kwargs):
+            self.tree = tree(*args, **kwargs)
+
+        def fit(self, df):
+            tasks.append(df.rdd.getNumPartitions())
+            return self.tree.fit(df)
+
+    monkeypatch.setattr(trees, "entropy_tree", Spy)
+    tuned = trees.tune_tree_by_depth_cuts(train, work_path(spark, "shared"), depths=(2,), min_instances=(1,), parallelism=4)
+    assert tuned.best_mean_accuracy == 1.0
+    assert tasks == [1] * 5 + [8]  # the last fit has the cores for itself
+    assert trees.tasks_per_fit(12, 5, 8_400_000) == 9 and trees.tasks_per_fit(12, 5, 1000) == 3
