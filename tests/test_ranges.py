@@ -80,3 +80,11 @@ def test_sorted_partitions_follow_the_input_size(spark, small_dir, monkeypatch):
     assert ranked.agg({"position": "max"}).first()[0] == table.count() - 1
     unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "x int")
     assert ordering.input_bytes(unmeasured) is None and ordering.range_partitions(unmeasured) == 4
+
+
+def test_many_cuts_in_groups_of_any_size(spark):
+    rows = [("large", i // 3) for i in range(200)] + [("small", i) for i in range(4)] + [("one", 0)]
+    df = spark.createDataFrame(rows, "kind string, at int").repartition(3)
+    placed = ranges.in_blocks(df, ["at"], lambda n: range(3, n, 3), "block", "kind").collect()
+    want = [("large", i // 3, i // 3) for i in range(200)] + [("small", i, i // 3) for i in range(4)] + [("one", 0, 0)]
+    assert sorted(map(tuple, placed)) == sorted(want)
