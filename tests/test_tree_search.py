@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylvan.operators import trees
 from sylvan.operators.encoding import FEATURES, LABEL_INDEX
 from sylvan.operators.roles import RoleSpec
-from sylvan.plans import modeling
+from sylvan.plans import flows, modeling
 
 GRID = dict(depths=(2, 6), min_instances=(3, 20))
 
@@ -64,3 +64,18 @@ def test_categories_of_many_classes_are_tuned_too(spark):
         assert modeling.tune(prepared, spark).best_mean_accuracy > 0.4
     finally:
         prepared.release()
+
+
+def test_baseline_folds_equal_fitted_trees(spark, monkeypatch):
+    prepared = modeling.prepare_table(_table(spark, 3), RoleSpec("k", "target", (), ("x0", "x2")))
+    try:
+        test = prepared.rows.select(F.col("k").alias("exported_at"), F.col("k").alias("flow_id"), F.col(LABEL_INDEX).alias("attack_code"), FEATURES)
+        folded = flows.class_block_folds(test, "attack_code", flows.EXPORT_ORDER, 5).persist()
+        want = []
+        for k in range(5):
+            model = trees.gini_tree(label="attack_code").fit(folded.where(F.col("fold") != k))
+            want.append((k, *trees.count_correct(model.transform(folded.where(F.col("fold") == k)), "attack_code")))
+        fits = _count_fits(monkeypatch, "gini_tree")
+        assert [r[:3] for r in flows._cv_on_test(test)] == want and not fits
+    finally:
+        prepared.release()
