@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from sylvan.operators import trees
+from sylvan.operators import tree_search, trees
 from sylvan.operators.encoding import FEATURES, LABEL_INDEX
 from sylvan.operators.roles import RoleSpec
 from sylvan.plans import flows, modeling
@@ -79,3 +80,12 @@ def test_baseline_folds_equal_fitted_trees(spark, monkeypatch):
         assert [r[:3] for r in flows._cv_on_test(test)] == want and not fits
     finally:
         prepared.release()
+
+
+def test_folds_of_a_million_rows_take_no_pass_for_each_depth(spark, monkeypatch):
+    monkeypatch.setattr(tree_search, "_split_counts", lambda *args: pytest.fail("all rows were counted for one depth"))
+    # Made-up rows whose class is the parity of their only feature.
+    rows = spark.range(2_000_000).select((F.col("id") % 2).alias("fold"), (F.floor(F.col("id") / 2) % 4).cast("double").alias("x"))
+    table = VectorAssembler(inputCols=["x"], outputCol=FEATURES).transform(rows.withColumn("class", F.col("x") % 2))
+    sizes, correct = trees.correct_by_fold(table, [3], [1], 2, 4, FEATURES, "class", "fold")
+    assert sizes == {0: 1_000_000, 1: 1_000_000} and set(correct.values()) == {1_000_000}
