@@ -8,6 +8,9 @@ batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,29 @@ from pyspark.sql.types import StructType
 
 from sylvan.operators import encoding
 
+_STORE = "spark.sql.streaming.stateStore"
+#: State on local disks with a fixed share of memory for each executor, whatever the number of flows seen.
+ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "1000",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within it keep their state on disk, unless the session names a state store of its own."""
+    new = {} if spark.conf.get(f"{_STORE}.providerClass", None) else {k: v for k, v in ON_DISK.items() if spark.conf.get(k, None) is None}
+    for key, value in new.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in new:
+            spark.conf.unset(key)
+
 
 def flow_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files of flow records read as a stream, oldest files first."""
@@ -39,11 +65,12 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint_path: str, avail
 
     The set of seen flow_ids is streaming state, partitioned by flow_id across
     the state store, so copies arriving in different batches and however late
-    are still recognised. Values, nulls, NaN and infinities are stored as they are.
+    are still recognised. It lies on disk, as it grows with the stream. Values, nulls, NaN and infinities are stored as they are.
     """
     unique = stream.dropDuplicates(["flow_id"])
     writer = unique.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path).option("path", table_path)
-    return _run(writer, available_now)
+    with state_on_disk(stream.sparkSession):
+        return _run(writer, available_now)
 
 
 def hourly_class_counts(stream: DataFrame) -> DataFrame:

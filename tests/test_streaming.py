@@ -114,3 +114,19 @@ def test_a_flow_behind_the_watermark_is_dropped(spark):
         flow_stream.start_changes(result, table, ckpt).awaitTermination()
     got = {r["window_start"]: (r["flows"], r["attack_flows"]) for r in flow_stream.latest_counts(spark, table).collect()}
     assert got == {T0: (1, 0), T0 + dt.timedelta(hours=8): (1, 0), T0 + dt.timedelta(hours=9): (2, 1)}
+
+
+def _on_disk(query):
+    query.awaitTermination()
+    return all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in query.lastProgress["stateOperators"])
+
+
+def _landed(spark):
+    landing = work_path(spark, "landing")
+    _land(spark, landing, _batches())
+    return flow_stream.flow_stream(spark, f"{landing}/chunk-*", spark.createDataFrame([], SCHEMA).schema)
+
+
+def test_ingest_keeps_seen_ids_on_disk_and_leaves_the_session_as_it_was(spark):
+    assert _on_disk(flow_stream.start_ingest(_landed(spark), work_path(spark, "table"), work_path(spark, "ckpt")))
+    assert all(spark.conf.get(key, None) is None for key in flow_stream.ON_DISK)
