@@ -92,7 +92,8 @@ def start_overwrite_table(result: DataFrame, table_path: str, checkpoint_path: s
         batch.write.mode("overwrite").parquet(table_path)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
-    return _run(writer, available_now)
+    with state_on_disk(result.sparkSession):
+        return _run(writer, available_now)
 
 
 def watermarked_class_counts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:

@@ -130,3 +130,8 @@ def _landed(spark):
 def test_ingest_keeps_seen_ids_on_disk_and_leaves_the_session_as_it_was(spark):
     assert _on_disk(flow_stream.start_ingest(_landed(spark), work_path(spark, "table"), work_path(spark, "ckpt")))
     assert all(spark.conf.get(key, None) is None for key in flow_stream.ON_DISK)
+
+
+def test_hourly_counts_keep_seen_ids_on_disk(spark):
+    counts = flow_stream.hourly_class_counts(_landed(spark))
+    assert _on_disk(flow_stream.start_overwrite_table(counts, work_path(spark, "counts"), work_path(spark, "ckpt")))
