@@ -135,3 +135,8 @@ def test_ingest_keeps_seen_ids_on_disk_and_leaves_the_session_as_it_was(spark):
 def test_hourly_counts_keep_seen_ids_on_disk(spark):
     counts = flow_stream.hourly_class_counts(_landed(spark))
     assert _on_disk(flow_stream.start_overwrite_table(counts, work_path(spark, "counts"), work_path(spark, "ckpt")))
+
+
+def test_appended_results_keep_seen_ids_on_disk(spark):
+    unique = _landed(spark).dropDuplicates(["flow_id"]).select("flow_id")
+    assert _on_disk(flow_stream.start_append(unique, work_path(spark, "appended"), work_path(spark, "ckpt")))
