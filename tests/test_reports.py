@@ -80,3 +80,13 @@ def test_saved_tree_scores_as_when_loaded_again(spark, small_dir, tmp_path):
     assert [(r.artifact, r.path) for r in saved] == [("encoder", f"{path}/encoder"), ("tree", f"{path}/tree")]
     (held_out,) = census.accuracy(spark, small_dir, path).collect()
     assert {(r.scored_rows, r.correct) for r in saved} == {(held_out.n_test, held_out.n_correct)}
+
+
+def test_method_comparison_sets_the_tuned_tree_beside_the_baseline(spark, small_dir):
+    n = spark.read.parquet(f"{small_dir}/flow_records.parquet").count()
+    found = {r["method"]: r for r in flows.method_comparison(spark, small_dir).collect()}
+    tuned, baseline = found["tuned"], found["baseline"]
+    assert len(found) == 2 and tuned["n_train"] + tuned["n_test"] == n
+    assert (baseline["n_train"], baseline["n_test"]) == (n * 4 // 5, n - n * 4 // 5)
+    assert tuned["cv_accuracy"] is None
+    assert all(0 < share <= 1 for share in (tuned["accuracy"], baseline["accuracy"], baseline["cv_accuracy"]))
